@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.avro_schema import AvroType, SchemaError
-from feedloom.functions.barrier import pinned
+from feedloom.functions.barrier import fenced
 
 MAGIC = b"\x00"
 HEADER_BYTES = 5
@@ -41,15 +41,28 @@ def zigzag(c: Column) -> Column:
 
 
 def varint(z: Column) -> Column:
-    """Unsigned LEB128 bytes of a 64-bit word, as BINARY (1 to 10 bytes)."""
-    parts = []
-    for k in range(10):
-        rest = F.shiftrightunsigned(z, 7 * k)
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0 if k < 9 else F.lit(False)
-        byte = rest.bitwiseAND(F.lit(127)).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0)))
-        hex_byte = F.lpad(F.hex(byte), 2, "0")
-        parts.append(hex_byte if k == 0 else F.when(rest != 0, hex_byte).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+    """Unsigned LEB128 bytes of a 64-bit word, as BINARY (1 to 10 bytes).
+
+    The 7-bit groups, each with its continuation bit, are packed big-endian
+    into two words (bytes 1-8 and 9-10); the first ``L`` bytes of their hex
+    text are the encoding.
+    """
+    groups = [F.shiftrightunsigned(z, 7 * k) for k in range(10)]
+    more = [groups[k + 1] != 0 for k in range(9)] + [F.lit(False)]
+    length = F.lit(1)
+    for k in range(9):
+        length = length + more[k].cast("int")
+
+    def byte(k: int) -> Column:
+        return groups[k].bitwiseAND(F.lit(127)).bitwiseOR(F.when(more[k], F.lit(128)).otherwise(F.lit(0)))
+
+    word1 = F.lit(0).cast("bigint")
+    for k in range(8):
+        word1 = word1.bitwiseOR(F.shiftleft(byte(k).cast("bigint"), 56 - 8 * k))
+    word2 = F.shiftleft(byte(8), 8).bitwiseOR(byte(9))
+    head = F.substring(F.lpad(F.hex(word1), 16, "0"), 1, 16).substr(F.lit(1), F.least(length, F.lit(8)) * 2)
+    tail = F.when(length > 8, F.lpad(F.hex(word2), 4, "0").substr(F.lit(1), (length - 8) * 2)).otherwise(F.lit(""))
+    return F.unhex(F.concat(head, tail))
 
 
 def encode_long(c: Column) -> Column:
@@ -120,6 +133,107 @@ def encode_record(row: Column, t: AvroType, where: str = "record") -> Column:
     return F.concat(*[encode_value(row.getField(f.name), f.type, f"{where}.{f.name}") for f in t.fields])
 
 
+def encode_into(df: DataFrame, t: AvroType, out: str, schema_id: int | None = None,
+                fields: dict[str, Column] | None = None, tag: str = "enc") -> DataFrame:
+    """Adds column ``out``: the Avro body (framed when ``schema_id`` is
+    given) of record ``t``, its fields taken from same-named columns or from
+    ``fields``.
+
+    Built in three projections so that no expression is repeated inside
+    another: first each field's number (zigzag) or bytes, then each number's
+    varint, then one concatenation.
+    """
+    if t.kind != "record":
+        raise SchemaError("a record schema is required")
+    fields = fields or {}
+    prep: dict[str, Column] = {}
+    lengths: dict[str, str] = {}  # number column -> bytes column it measures
+    pieces: list = []  # per top-level piece: ("num", name) | ("bin", name) | ("union", null_name, inner_pieces, index)
+    counter = [0]
+
+    def name(kind: str) -> str:
+        counter[0] += 1
+        return f"__{tag}_{kind}{counter[0]}"
+
+    def plan(c: Column, ty: AvroType, where: str, in_union: bool = False) -> list:
+        if ty.kind == "union":
+            inner = ty.nullable_branch
+            if inner is None:
+                raise SchemaError(f"{where}: only unions of null and one type can be encoded")
+            flag = name("null")
+            prep[flag] = c.isNull()
+            value_index = 1 - [b.kind for b in ty.branches].index("null")
+            return [("union", flag, plan(c, inner, where, in_union=True), value_index, 1 - value_index)]
+        if ty.kind == "null":
+            return []
+        if ty.kind == "record":
+            out_: list = []
+            for f in ty.fields:
+                out_ += plan(c.getField(f.name), f.type, f"{where}.{f.name}")
+            return out_
+        # Inside a union a null takes the null branch; elsewhere it is an error.
+        checked = c if in_union else F.when(
+            c.isNull(), F.raise_error(F.lit(f"{where}: null value for non-null Avro field"))
+        ).otherwise(c)
+        if ty.kind in ("long", "int", "enum"):
+            if ty.kind == "long" and ty.logical in ("timestamp-millis", "timestamp-micros"):
+                number = _timestamp_number(checked, ty.logical)
+            elif ty.kind == "int":
+                number = F.when(checked.cast("bigint").between(-(2**31), 2**31 - 1), checked).otherwise(
+                    F.raise_error(F.lit(f"{where}: value outside the Avro int range")))
+            elif ty.kind == "enum":
+                idx = F.array_position(F.array(*[F.lit(x) for x in ty.symbols]), checked)
+                number = F.when(idx > 0, idx - 1).otherwise(F.raise_error(F.lit(f"{where}: not an enum symbol")))
+            else:
+                number = checked
+            n = name("num")
+            prep[n] = zigzag(number)
+            return [("num", n)]
+        if ty.kind == "boolean":
+            b = name("bin")
+            prep[b] = F.when(checked, F.lit(b"\x01")).otherwise(F.lit(b"\x00"))
+            return [("bin", b)]
+        if ty.kind in ("string", "bytes"):
+            b, n = name("bin"), name("num")
+            prep[b] = F.encode(checked.cast("string"), "UTF-8") if ty.kind == "string" else checked
+            lengths[n] = b
+            return [("num", n), ("bin", b)]
+        raise SchemaError(f"{where}: type {ty.kind} cannot be encoded")
+
+    for f in t.fields:
+        src = fields.get(f.name, F.col(f"`{f.name}`"))
+        pieces += plan(src, f.type, f.name)
+    staged = df.withColumns(prep).withColumns({n: zigzag(F.octet_length(F.col(b))) for n, b in lengths.items()})
+    nums = [p[1] for p in _walk(pieces) if p[0] == "num"]
+    staged = staged.withColumns({f"{n}_v": varint(F.col(n)) for n in nums})
+
+    def build(ps: list) -> list[Column]:
+        cols = []
+        for p in ps:
+            if p[0] == "num":
+                cols.append(F.col(f"{p[1]}_v"))
+            elif p[0] == "bin":
+                cols.append(F.col(p[1]))
+            else:
+                _, flag, inner, value_index, null_index = p
+                cols.append(F.when(F.col(flag), F.lit(bytes([null_index * 2]))).otherwise(
+                    F.concat(F.lit(bytes([value_index * 2])), *build(inner))))
+        return cols
+
+    body = F.concat(*build(pieces)) if pieces else F.lit(b"")
+    result = frame(schema_id, body) if schema_id is not None else body
+    temp = list(prep) + list(lengths) + [f"{n}_v" for n in nums]
+    return staged.withColumn(out, result).drop(*temp)
+
+
+def _walk(pieces: list):
+    for p in pieces:
+        if p[0] == "union":
+            yield from _walk(p[2])
+        else:
+            yield p
+
+
 def frame(schema_id: int | Column, body: Column) -> Column:
     """Registry framing: 0x00, four-byte big-endian schema id, body."""
     sid = F.lit(schema_id) if isinstance(schema_id, int) else schema_id
@@ -353,7 +467,7 @@ def decode_many(
     keep = {c for b in bodies.values() for c in list(b.columns.values()) + [b.pos, b.err]}
     drop = set([n for n in made if n not in keep] + list(live_cols) + [size])
     # Decoded columns are read as plain columns above this point (see barrier).
-    out = out.select(*[pinned(F.col(c)).alias(c) if c in keep else F.col(c) for c in out.columns if c not in drop])
+    out = fenced(out.drop(*drop), sorted(keep))
     temp = sorted(keep)
     return out, {wid: Decoded(out, b.columns, b.err, b.pos, temp) for wid, b in bodies.items()}
 

@@ -1,23 +1,28 @@
-"""Keep a computed column from being re-expanded by the optimizer.
+"""Keep computed columns from being re-expanded by the optimizer.
 
-Catalyst pushes filters below projections by substituting each projected
-column with its defining expression. For a column that is costly to compute
-and used many times (a parsed JSON document) this repeats the work per use;
-for the Avro decoder's position chain, where each position refers to the
-previous one several times, substitution grows the expression exponentially
-with the number of fields.
+Several Catalyst rules substitute a projected column by its defining
+expression: filter pushdown below projections, and the lineage tracking of
+join keys behind runtime filters. For a column that is costly and used many
+times (a parsed JSON document) this repeats the work per use; for the Avro
+decoder's position chain, where each position refers to the previous one
+several times, substitution grows the expression exponentially with the
+number of fields.
 
-``pinned(c)`` is ``c`` guarded by a condition on ``spark_partition_id()``,
-which is always true but not deterministic. Catalyst does not push filters
-through a projection holding a non-deterministic expression, so ``c`` is
-computed once, where it is defined, and read as a plain column above.
+``fenced(df, columns)`` re-emits those columns through a generator that
+yields exactly one row per input row (``inline`` of a one-element array).
+Generator output is new to the plan: no rule looks through it, so each
+column is computed once, where it is defined, and read as a plain column
+above. Other columns pass through unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pinned(c: Column) -> Column:
-    return F.when(F.spark_partition_id() >= 0, c)
+def fenced(df: DataFrame, columns: list[str]) -> DataFrame:
+    cols = set(columns)
+    others = [F.col(f"`{c}`") for c in df.columns if c not in cols]
+    row = F.struct(*[F.col(f"`{c}`").alias(c) for c in df.columns if c in cols])
+    return df.select(*others, F.inline(F.array(row)))

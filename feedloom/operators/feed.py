@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import json_doc as J
 from feedloom.functions.avro_schema import AvroType
-from feedloom.functions.barrier import pinned
+from feedloom.functions.barrier import fenced
 
 DOC = "__doc"
 
 
 def parse(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``__doc``: the document when it is one JSON object, else null."""
-    return df.withColumn(DOC, pinned(J.single_object(F.col(value))))
+    return fenced(df.withColumn(DOC, J.single_object(F.col(value))), [DOC])
 
 
 def missing_keys(doc: Column, fields: list[str]) -> Column:

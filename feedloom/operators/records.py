@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions import avro_binary as AB
-from feedloom.functions.barrier import pinned
+from feedloom.functions.barrier import fenced
 from feedloom.functions.avro_schema import AvroType, SchemaError, can_read, spark_type
 from feedloom.functions.text import iso_millis_utc
 
@@ -51,14 +51,14 @@ def decode_json(value: Column, schema: T.StructType) -> Column:
 # --- Avro encode ----------------------------------------------------------------------
 
 
-def encode_avro(df: DataFrame, schema: AvroType, schema_id: int | None = None, columns: list[str] | None = None) -> Column:
-    """Avro body of each row under record ``schema`` (fields taken by name),
-    framed with ``schema_id`` when one is given."""
+def encode_avro(df: DataFrame, schema: AvroType, out: str, schema_id: int | None = None) -> DataFrame:
+    """Adds column ``out``: each row's Avro body under record ``schema``
+    (fields taken by name), framed with ``schema_id`` when one is given.
+    A row that does not fit the schema fails the job."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise SchemaError(f"columns missing for schema fields: {missing}")
-    body = AB.encode_record(F.struct(*[F.col(f.name) for f in schema.fields]), schema)
-    return body if schema_id is None else AB.frame(schema_id, body)
+    return AB.encode_into(df, schema, out, schema_id)
 
 
 # --- Avro decode -----------------------------------------------------------------------
@@ -121,11 +121,8 @@ def decode_framed(
     fault_expr = F.when(F.col(pre).isNotNull(), F.col(pre)).when(bad_body, F.lit("bad_body"))
     keep = [c for c in df.columns if c not in temp and c != pre]
     # Decoded columns are read as plain columns from here on (see barrier).
-    df = df.select(
-        *keep,
-        *[pinned(expr).alias(name) for name, expr in recs.items()],
-        pinned(fault_expr).alias(fault),
-    )
+    df = fenced(df.select(*keep, *[expr.alias(name) for name, expr in recs.items()], fault_expr.alias(fault)),
+                [*recs, fault])
     return FramedDecode(df, sid, fault, records, writers)
 
 

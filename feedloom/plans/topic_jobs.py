@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from feedloom.functions import json_doc as J
 from feedloom.functions.avro_schema import spark_type
-from feedloom.functions.barrier import pinned
+from feedloom.functions.barrier import fenced
 from feedloom.operators import records as R
 from feedloom.operators import topics as TP
 from feedloom.plans import settings as S
@@ -98,7 +98,7 @@ def json_quarantine_reason(value, doc) -> "F.Column":
 def json_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON messages that cannot be fully decoded, with the first reason."""
     msgs = _topics(spark, tables_dir, topics=[S.JSON_TOPIC])
-    parsed = msgs.withColumn("__doc", pinned(J.single_value(F.col("value").cast("string"))))
+    parsed = fenced(msgs.withColumn("__doc", J.single_value(F.col("value").cast("string"))), ["__doc"])
     out = parsed.select("partition", "offset", json_quarantine_reason(F.col("value"), F.col("__doc")).alias("reason"))
     return out.where(F.col("reason").isNotNull())
 
@@ -117,7 +117,7 @@ def convert_json_topic_to_avro(spark: SparkSession, tables_dir: str) -> DataFram
         dt = spark_type(f.type)
         cols.append((F.col(f.name) if f.name in S.POST_NAMES else F.lit(f.default)).cast(dt).alias(f.name))
     rows = decoded.where(complete).select("partition", "offset", *cols)
-    return rows.select("partition", "offset", R.encode_avro(rows, reader, latest.schema_id).alias("value"))
+    return R.encode_avro(rows, reader, "value", latest.schema_id).select("partition", "offset", "value")
 
 
 # --- Avro topics ----------------------------------------------------------------------
