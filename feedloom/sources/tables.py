@@ -32,6 +32,7 @@ class TableSource:
     path: str | None = None
     url: str | None = None
     properties: dict = field(default_factory=dict)
+    appended: tuple[str, ...] = ()  # folders of rows appended to a Parquet table
 
     @classmethod
     def parquet(cls, tables_dir: str, name: str) -> "TableSource":
@@ -54,8 +55,15 @@ class TableSource:
     def read(self, spark: SparkSession) -> DataFrame:
         if self.is_jdbc:
             return self._jdbc_reader(spark).option("dbtable", self.name).load()
+        if self.appended:
+            base = spark.read.parquet(self.path)
+            return spark.read.schema(base.schema).parquet(self.path, *self.appended)
         return spark.read.parquet(self.path)
 
+    def with_appended(self, folder: str) -> "TableSource":
+        """The same table after rows were appended into ``folder``."""
+        return TableSource(self.name, self.path, self.url, self.properties, self.appended + (folder,))
+
     def max_value(self, spark: SparkSession, column: str) -> int | None:
         """Highest value of ``column`` now; computed by the store, one row back.
 
