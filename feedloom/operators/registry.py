@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from feedloom.functions.avro_schema import can_read, parse_schema
 from feedloom.sources.registry import latest_per_subject
@@ -19,7 +20,7 @@ def canonical(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _readable(reader: pd.Series, writer: pd.Series) -> pd.Series:
     """Avro schema resolution of one (reader, writer) pair per row."""
     out = []

@@ -10,6 +10,14 @@ from feedloom.sources import registry as RG
 from feedloom.sources.tables import read_table
 
 
+# Reference SQL (DuckDB) for latest_schema_per_subject.
+LATEST_SCHEMA_PER_SUBJECT_SQL = """
+SELECT subject, version, schema_id, schema_json
+FROM schema_registry
+QUALIFY row_number() OVER (PARTITION BY subject ORDER BY version DESC) = 1
+"""
+
+
 def latest_schema_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject, its highest version with id and schema text unchanged."""
     return RG.latest_per_subject(read_table(spark, tables_dir, S.REGISTRY_TABLE))

@@ -24,7 +24,8 @@ POST_FIELDS: list[tuple[str, str]] = [
     ("lang", "string"),
 ]
 POST_NAMES = [n for n, _ in POST_FIELDS]
-POST_SCHEMA = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in POST_FIELDS])
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "boolean": T.BooleanType()}
+POST_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in POST_FIELDS])
 
 # Hashtags tracked by default (the first is spelled as the feed filter had it).
 DEFAULT_TERMS = ["#conovirus", "#COVID-19"]

@@ -32,6 +32,52 @@ INCREASING = {S.STAFF_TABLE: "id", S.INSERTS_TABLE: "load_seq"}
 CAPTURE_SCHEMA_ID = 4
 
 
+# Reference SQL (DuckDB, tables as views under their names); tests compare
+# the jobs below with it.
+SNAPSHOT_TABLE_SQL = """
+SELECT id, name, email, department, modified FROM staff
+"""
+
+READ_NEW_ROWS_SQL = """
+SELECT id, name, email, department, modified
+FROM staff
+WHERE id > 0 AND id <= (SELECT max(id) FROM staff)
+"""
+
+CHECK_TABLE_CONSTRAINTS_SQL = """
+SELECT load_seq, 'name_length' AS rule FROM staff_inserts WHERE length(name) > 100
+UNION ALL
+SELECT load_seq, 'email_length' FROM staff_inserts WHERE length(email) > 200
+UNION ALL
+SELECT load_seq, 'department_length' FROM staff_inserts WHERE length(department) > 200
+UNION ALL
+SELECT load_seq, 'existing_id' FROM staff_inserts WHERE id IN (SELECT id FROM staff)
+UNION ALL
+SELECT i.load_seq, 'duplicate_id' FROM staff_inserts i
+WHERE EXISTS (SELECT 1 FROM staff_inserts j WHERE j.id = i.id AND j.load_seq < i.load_seq)
+"""
+
+# The running form of "one more than the highest id so far": g counts rows
+# without an id, and a missing id is g + the running max of (id - g).
+FILL_GENERATED_COLUMNS_SQL = """
+WITH base AS (SELECT coalesce(max(id), 0) AS b FROM staff),
+counted AS (
+    SELECT load_seq, id, modified, loaded_at,
+           sum(CASE WHEN id IS NULL THEN 1 ELSE 0 END)
+               OVER (ORDER BY load_seq ROWS UNBOUNDED PRECEDING) AS g
+    FROM staff_inserts
+),
+peaks AS (
+    SELECT *, max(CASE WHEN id IS NOT NULL THEN id - g END)
+                  OVER (ORDER BY load_seq ROWS UNBOUNDED PRECEDING) AS p
+    FROM counted
+)
+SELECT load_seq, coalesce(id, g + greatest(b, coalesce(p, b))) AS id,
+       coalesce(modified, loaded_at) AS modified
+FROM peaks, base
+"""
+
+
 def _staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, S.STAFF_TABLE)
 

@@ -22,6 +22,52 @@ from feedloom.sources.tables import read_table, table_path
 from feedloom.sources.topics import read_topics, replay
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the
+# inspection jobs below; tests compare the jobs with it.
+DESCRIBE_TOPICS_SQL = """
+SELECT topic, "partition", count(*) AS messages,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM topic_log
+WHERE regexp_matches(topic, '^feed-')
+GROUP BY topic, "partition"
+"""
+
+FILTER_NULL_KEY_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_log
+WHERE key IS NULL
+"""
+
+FIRST_MESSAGES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_log
+WHERE topic = 'capture-staff'
+ORDER BY "offset", "partition"
+LIMIT 10
+"""
+
+REPLAY_TOPIC_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_log
+WHERE topic = 'capture-staff'
+"""
+
+SCHEMA_USAGE_BY_TOPIC_SQL = """
+WITH framed AS (
+    SELECT topic, ('0x' || hex(value[2:5]))::INTEGER AS schema_id, "timestamp"
+    FROM topic_log
+    WHERE topic IN ('feed-avro', 'capture-staff')
+      AND octet_length(value) >= 5 AND value[1:1] = '\x00'::BLOB
+)
+SELECT topic, schema_id, count(*) AS messages,
+       bool_or(schema_id IN (SELECT schema_id FROM schema_registry)) AS registered,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM framed
+GROUP BY topic, schema_id
+"""
+
+
 def _topics(spark: SparkSession, tables_dir: str, topics=None, pattern=None) -> DataFrame:
     return read_topics(spark, table_path(tables_dir, S.TOPIC_TABLE), topics=topics, pattern=pattern)
 
