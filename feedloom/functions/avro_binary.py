@@ -4,14 +4,9 @@ Everything here stays inside the JVM and whole-stage codegen: no Python runs
 per row. Encoding builds the body with ``concat`` over binary pieces; longs
 and ints are zigzag varints assembled from ``shiftleft``/``shiftrightunsigned``.
 
-Decoding walks the body left to right. An Avro body has no field offsets, so
-each field starts where the previous one ended: the walker adds a few
-projections per field that track the current byte position per row. A
-primitive is read from an eight-byte window turned into one 64-bit word
-(``conv`` of its hex, signed), from which varint bytes are masked out.
-Malformed bodies (ending early, a bad union index, a negative length) set an
-error flag instead of failing the task, so callers can route them to a
-reject table.
+Decoding is in ``avro_arrow`` (vectorized over Arrow batches): a body has
+no field offsets, so every field's position depends on all before it, which
+column expressions can only follow with one projection per field.
 
 Registry framing is byte 0x00, a four-byte big-endian schema id, then the
 body.
@@ -25,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.avro_schema import AvroType, SchemaError
-from feedloom.functions.barrier import fenced
 
 MAGIC = b"\x00"
 HEADER_BYTES = 5
@@ -248,258 +242,3 @@ def header_schema_id(value: Column) -> Column:
     word = F.conv(F.hex(value.substr(F.lit(2), F.lit(4))), 16, 10).cast("bigint")
     signed = F.when(word >= 2**31, word - 2**32).otherwise(word)
     return F.when(F.octet_length(value) >= HEADER_BYTES, signed.cast("int"))
-
-
-def frame_fault(value: Column, known_id: Column | None = None) -> Column:
-    """Why a framed value cannot be decoded before its body is read, else null.
-
-    Null values are not faults. ``known_id`` is a boolean column telling
-    whether the header's schema id is registered.
-    """
-    fault = (
-        F.when(value.isNull(), F.lit(None))
-        .when(F.octet_length(value) < HEADER_BYTES, F.lit("too_short"))
-        .when(value.substr(F.lit(1), F.lit(1)) != F.lit(MAGIC), F.lit("bad_magic"))
-    )
-    if known_id is not None:
-        fault = fault.when(~F.coalesce(known_id, F.lit(False)), F.lit("unknown_schema"))
-    return fault
-
-
-# --- decoding ---------------------------------------------------------------------------
-
-_MAX_MILLIS = 9_200_000_000_000_000  # largest epoch milliseconds a Spark timestamp holds
-_CONT8 = -9187201950435737472  # 0x8080808080808080: continuation bit in each of 8 bytes
-
-
-@dataclass(frozen=True)
-class _Op:
-    """One primitive read of a body: a varint-based value, a length-prefixed
-    slice, or a boolean byte; ``guard`` names a union-index column and the
-    branch index under which the read happens."""
-
-    kind: str
-    path: tuple[str, ...]
-    type: AvroType
-    guard: tuple[tuple[str, ...], int] | None
-
-
-def _program(t: AvroType, path: tuple[str, ...], guard) -> list[_Op]:
-    """The reads a body of type ``t`` takes, in order."""
-    if t.kind == "record":
-        ops: list[_Op] = []
-        for f in t.fields:
-            ops += _program(f.type, path + (f.name,), guard)
-        return ops
-    if t.kind == "union":
-        inner = t.nullable_branch
-        if inner is None:
-            raise SchemaError(f"{'.'.join(path)}: only unions of null and one type can be decoded")
-        if guard is not None:
-            raise SchemaError(f"{'.'.join(path)}: nested unions cannot be decoded")
-        idx_path = path + ("#branch",)
-        value_index = 1 - [b.kind for b in t.branches].index("null")
-        return [_Op("branch", idx_path, t, guard)] + _program(inner, path, (idx_path, value_index))
-    if t.kind == "null":
-        return []
-    if t.kind in ("boolean", "int", "long", "string", "bytes", "enum"):
-        return [_Op(t.kind, path, t, guard)]
-    raise SchemaError(f"{'.'.join(path) or 'value'}: type {t.kind} cannot be decoded here")
-
-
-@dataclass
-class Decoded:
-    """Result of walking bodies: the frame plus column names per field path."""
-
-    df: DataFrame
-    columns: dict[tuple[str, ...], str]
-    error: str
-    end: str
-    temp: list[str]
-
-
-class _Body:
-    """State of one writer schema's walk: the names of its current position
-    and error columns, which each read replaces with new ones."""
-
-    def __init__(self, tag: str, schema: AvroType):
-        self.tag = tag
-        self.ops = _program(schema, (), None)
-        self.columns: dict[tuple[str, ...], str] = {}
-        self.pos = f"{tag}_p0"
-        self.err = f"{tag}_e0"
-        self.n = 0
-
-    def fresh(self, what: str) -> str:
-        self.n += 1
-        return f"{self.tag}_{what}{self.n}"
-
-
-# SQL text of the decoder. Each read is a handful of aliases that refer to
-# aliases defined before them in the same SELECT (lateral column aliases);
-# Spark resolves the chain into stacked projections over plain attributes,
-# so shared sub-results (the byte window, the varint length) are computed
-# once, and the whole walk costs a single analysis.
-
-_CONT8_SQL = "CAST(-9187201950435737472 AS BIGINT)"
-_READS_PER_SELECT = 2
-
-
-def _sql_window(v: str, p: str, nbytes: int = 8) -> str:
-    return f"CAST(conv(rpad(hex(substring({v}, {p}, {nbytes})), 16, '0'), 16, -10) AS BIGINT)"
-
-
-def _sql_byte(w: str, k: int) -> str:
-    return f"(shiftrightunsigned({w}, {56 - 8 * k}) & 255)"
-
-
-def _sql_read(body: _Body, op: _Op, v: str, size: str) -> list[tuple[str, str]]:
-    """Aliases (name, SQL) one read adds; the last two are the new position
-    and error flag. The position is null outside this writer's rows and
-    after an error, so every expression is null and cheap there."""
-    p, e = body.pos, body.err
-    if op.guard is not None:
-        active = f"({p} IS NOT NULL AND {body.columns[op.guard[0]]} = {op.guard[1]})"
-    else:
-        active = f"({p} IS NOT NULL)"
-    out: list[tuple[str, str]] = []
-    val = body.fresh("v")
-    if op.kind == "boolean":
-        ok = f"({p} <= {size})"
-        value = f"(substring({v}, {p}, 1) = X'01')"
-        nxt = f"({p} + 1)"
-    else:
-        w, x, n, r = body.fresh("w"), body.fresh("x"), body.fresh("n"), body.fresh("r")
-        t_, z = body.fresh("t"), body.fresh("z")
-        out.append((w, f"CASE WHEN {active} THEN {_sql_window(v, p)} END"))
-        # Stop bits: the high bit of each byte that ends a varint. The first
-        # stop byte from the left is the highest set bit of t; stop bits are
-        # eight apart, so floor(log2(t)) is exact for it.
-        out.append((t_, f"(~{w} & {_CONT8_SQL})"))
-        out.append((x, f"CASE WHEN {t_} = 0 THEN {_sql_window(v, p + ' + 8', 2)} END"))
-        out.append((n, (
-            f"CASE WHEN {t_} < 0 THEN 1 "
-            f"WHEN {t_} > 0 THEN CAST((63 - floor(log2({t_}))) DIV 8 + 1 AS INT) "
-            f"WHEN {_sql_byte(x, 0)} < 128 THEN 9 WHEN {_sql_byte(x, 1)} < 128 THEN 10 END"
-        )))
-        groups = " | ".join(
-            [f"shiftleft(shiftrightunsigned({w}, {56 - 8 * k}) & 127, {7 * k})" for k in range(8)]
-            + [f"shiftleft(coalesce(shiftrightunsigned({x}, {56 - 8 * k}) & 127, 0L), {7 * (8 + k)})" for k in range(2)]
-        )
-        mask = f"CASE WHEN {n} >= 10 THEN -1L WHEN {n} = 9 THEN 9223372036854775807L ELSE shiftleft(1L, 7 * {n}) - 1 END"
-        out.append((r, f"(({groups}) & ({mask}))"))
-        out.append((z, f"(shiftrightunsigned({r}, 1) ^ (-({r} & 1L)))"))
-        ok = f"({n} IS NOT NULL AND {p} + {n} - 1 <= {size})"
-        nxt = f"({p} + {n})"
-        value = z
-        t = op.type
-        if op.kind == "int":
-            ok = f"({ok} AND {z} BETWEEN -2147483648 AND 2147483647)"
-            value = f"CASE WHEN {z} BETWEEN -2147483648 AND 2147483647 THEN CAST({z} AS INT) END"
-        elif op.kind == "long" and t.logical == "timestamp-millis":
-            value = f"CASE WHEN {z} BETWEEN -{_MAX_MILLIS} AND {_MAX_MILLIS} THEN timestamp_millis({z}) END"
-        elif op.kind == "long" and t.logical == "timestamp-micros":
-            value = f"timestamp_micros({z})"
-        elif op.kind == "enum":
-            ok = f"({ok} AND {z} BETWEEN 0 AND {len(t.symbols) - 1})"
-            symbols = ", ".join("'" + x_.replace("'", "''") + "'" for x_ in t.symbols)
-            value = f"CASE WHEN {z} BETWEEN 0 AND {len(t.symbols) - 1} THEN element_at(array({symbols}), CAST({z} AS INT) + 1) END"
-        elif op.kind == "branch":
-            ok = f"({ok} AND {z} BETWEEN 0 AND 1)"
-        elif op.kind in ("string", "bytes"):
-            start, ln = body.fresh("s"), body.fresh("l")
-            out.append((start, f"({p} + {n})"))
-            out.append((ln, f"CASE WHEN {z} >= 0 AND {z} <= {size} THEN CAST({z} AS INT) END"))
-            ok = f"({ok} AND {ln} IS NOT NULL AND {start} + {ln} - 1 <= {size})"
-            piece = f"substring({v}, {start}, {ln})"
-            value = f"CAST({piece} AS STRING)" if op.kind == "string" else piece
-            nxt = f"({start} + {ln})"
-    okc = body.fresh("ok")
-    out.append((okc, f"coalesce({ok}, false)"))
-    out.append((val, f"CASE WHEN {active} AND {okc} THEN {value} END"))
-    new_p, new_e = body.fresh("p"), body.fresh("e")
-    out.append((new_p, f"CASE WHEN {active} THEN (CASE WHEN {okc} THEN {nxt} END) ELSE {p} END"))
-    out.append((new_e, f"({e} OR ({active} AND NOT {okc}))"))
-    body.columns[op.path] = val
-    body.pos, body.err = new_p, new_e
-    return out
-
-
-def decode_many(
-    df: DataFrame,
-    value: str,
-    start: int,
-    writers: dict[int, tuple[AvroType, Column]],
-    tag: str,
-) -> tuple[DataFrame, dict[int, "Decoded"]]:
-    """Decode bodies in column ``value`` from 1-based byte ``start``, each row
-    with the one writer schema whose ``live`` condition holds.
-
-    The whole walk, for every writer, is one SELECT of lateral aliases, so
-    the plan is analysed once whatever the number of fields.
-    """
-    live_cols = {f"__{tag}{wid}_live": live for wid, (_, live) in writers.items()}
-    base = df.withColumns({"__" + tag + "_size": F.octet_length(F.col(value)), **{k: F.coalesce(c, F.lit(False)) for k, c in live_cols.items()}})
-    v = f"`{value}`"
-    size = f"__{tag}_size"
-    init: list[tuple[str, str]] = []
-    bodies: dict[int, _Body] = {}
-    for wid, (schema, _) in sorted(writers.items()):
-        if schema.kind != "record":
-            raise SchemaError("a record schema is required")
-        b = _Body(f"__{tag}{wid}", schema)
-        init.append((b.pos, f"CASE WHEN __{tag}{wid}_live THEN {start} END"))
-        init.append((b.err, "false"))
-        bodies[wid] = b
-    out = base.selectExpr("*", *[f"{sql} AS {name}" for name, sql in init])
-    made = [n for n, _ in init]
-    longest = max(len(b.ops) for b in bodies.values())
-    # Each read is about eight alias levels, and the analyzer resolves one
-    # level per iteration: a few reads per SELECT stay well inside its limit.
-    for first in range(0, longest, _READS_PER_SELECT):
-        aliases: list[tuple[str, str]] = []
-        for i in range(first, min(first + _READS_PER_SELECT, longest)):
-            for b in bodies.values():
-                if i < len(b.ops):
-                    aliases += _sql_read(b, b.ops[i], v, size)
-        out = out.selectExpr("*", *[f"{sql} AS {name}" for name, sql in aliases])
-        made += [n for n, _ in aliases]
-    keep = {c for b in bodies.values() for c in list(b.columns.values()) + [b.pos, b.err]}
-    drop = set([n for n in made if n not in keep] + list(live_cols) + [size])
-    # Decoded columns are read as plain columns above this point (see barrier).
-    out = fenced(out.drop(*drop), sorted(keep))
-    temp = sorted(keep)
-    return out, {wid: Decoded(out, b.columns, b.err, b.pos, temp) for wid, b in bodies.items()}
-
-
-def decode_bodies(
-    df: DataFrame,
-    value: str,
-    start: int,
-    live: Column,
-    schema: AvroType,
-    tag: str,
-) -> Decoded:
-    """Decode the record body in column ``value`` starting at 1-based byte
-    ``start`` for rows where ``live`` holds.
-
-    Returns the frame with one column per (possibly nested) field path, an
-    error column (true when the body is malformed or ends early) and the
-    column holding the position after the record.
-    """
-    df, out = decode_many(df, value, start, {0: (schema, live)}, tag)
-    return out[0]
-
-
-def assemble(decoded: Decoded, t: AvroType, path: tuple[str, ...] = ()) -> Column:
-    """Struct column holding the decoded record at ``path``."""
-    parts = []
-    for f in t.fields:
-        sub = path + (f.name,)
-        ft = f.type.nullable_branch or f.type
-        if ft.kind == "record":
-            parts.append(assemble(decoded, ft, sub).alias(f.name))
-        else:
-            name = decoded.columns.get(sub)
-            parts.append((F.col(name) if name else F.lit(None)).alias(f.name))
-    return F.struct(*parts)

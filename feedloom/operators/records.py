@@ -1,9 +1,10 @@
 """Record codecs as DataFrame-to-DataFrame operators (batch or streaming).
 
-JSON uses Spark's ``to_json``/``from_json``. Avro uses the column-expression
-codec in ``functions.avro_binary``: one pass over the messages decodes every
-writer schema a topic carries, each row walking only the schema its header
-names, and then conforms the result to a reader schema.
+JSON uses Spark's ``to_json``/``from_json``. Avro is encoded with column
+expressions (``functions.avro_binary``) and decoded over Arrow batches
+(``functions.avro_arrow``): one pass over the messages decodes every writer
+schema a topic carries, each row with the schema its header names, and the
+result is then conformed to a reader schema with column expressions.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.functions import avro_arrow as AA
 from feedloom.functions import avro_binary as AB
-from feedloom.functions.barrier import fenced
 from feedloom.functions.avro_schema import AvroType, SchemaError, can_read, spark_type
 from feedloom.functions.text import iso_millis_utc
 
@@ -76,54 +77,77 @@ class FramedDecode:
     writers: dict[int, AvroType]
 
 
+def _raw_type(t: AvroType) -> T.DataType:
+    """Spark type the Arrow decoder emits (timestamps as epoch numbers)."""
+    if t.kind == "union":
+        return _raw_type(t.nullable_branch)
+    if t.kind == "record":
+        return T.StructType([T.StructField(f.name, _raw_type(f.type)) for f in t.fields])
+    if t.kind == "long":
+        return T.LongType()
+    return spark_type(t)
+
+
+def _typed(c: Column, t: AvroType) -> Column:
+    """Decoded struct with epoch numbers turned into timestamps."""
+    t = t.nullable_branch or t
+    if t.kind == "record":
+        return F.when(c.isNotNull(), F.struct(*[_typed(c.getField(f.name), f.type).alias(f.name) for f in t.fields]))
+    if t.kind == "long" and t.logical == "timestamp-millis":
+        return F.timestamp_millis(c)
+    if t.kind == "long" and t.logical == "timestamp-micros":
+        return F.timestamp_micros(c)
+    return c
+
+
+def _has_timestamps(t: AvroType) -> bool:
+    t = t.nullable_branch or t
+    if t.kind == "record":
+        return any(_has_timestamps(f.type) for f in t.fields)
+    return t.kind == "long" and t.logical in ("timestamp-millis", "timestamp-micros")
+
+
 def decode_framed(
     df: DataFrame,
     value: str,
     writers: dict[int, AvroType],
     tag: str = "av",
-    known=None,
+    allowed_by_topic: dict[str, list[int]] | None = None,
 ) -> FramedDecode:
     """Decode registry-framed Avro in column ``value`` with the writer schema
-    its header names.
+    its header names, in one pass over the messages.
 
     ``fault`` is null for decodable messages and for null values; otherwise
     ``too_short``, ``bad_magic``, ``unknown_schema`` (id not among
-    ``writers``, or where ``known`` is false) or ``bad_body`` (ends early,
-    bad union index or length). ``known``, a function of the header id
-    column, may restrict ids per row, for instance to the schemas of each
-    message's own topic.
+    ``writers``, or not among ``allowed_by_topic[topic]`` when given) or
+    ``bad_body`` (ends early, bad union index or length).
+
+    The bodies are decoded by ``mapInArrow`` over Arrow batches with
+    vectorized array operations (this Spark build has no Avro connector);
+    the rest of the plan stays in the JVM.
     """
     if not writers:
         raise SchemaError("no writer schemas to decode with")
-    v = F.col(value)
-    sid, pre = f"__{tag}_sid", f"__{tag}_pre"
-    df = df.withColumn(sid, AB.header_schema_id(v))
-    ok_id = F.col(sid).isin(*writers.keys())
-    if known is not None:
-        ok_id = ok_id & F.coalesce(known(F.col(sid)), F.lit(False))
-    df = df.withColumn(pre, AB.frame_fault(v, ok_id))
-    live = {
-        wid: (schema, v.isNotNull() & F.col(pre).isNull() & (F.col(sid) == wid))
-        for wid, schema in writers.items()
-    }
-    df, decoded = AB.decode_many(df, value, AB.HEADER_BYTES + 1, live, tag)
-    records: dict[int, str] = {}
-    temp: list[str] = []
-    recs = {}
-    for wid, d in decoded.items():
-        records[wid] = f"__{tag}_rec{wid}"
-        recs[records[wid]] = F.when(live[wid][1], AB.assemble(d, writers[wid]))
-        temp += d.temp
-    fault = f"__{tag}_fault"
-    bad_body = F.lit(False)
-    for d in decoded.values():
-        bad_body = bad_body | F.col(d.error)
-    fault_expr = F.when(F.col(pre).isNotNull(), F.col(pre)).when(bad_body, F.lit("bad_body"))
-    keep = [c for c in df.columns if c not in temp and c != pre]
-    # Decoded columns are read as plain columns from here on (see barrier).
-    df = fenced(df.select(*keep, *[expr.alias(name) for name, expr in recs.items()], fault_expr.alias(fault)),
-                [*recs, fault])
-    return FramedDecode(df, sid, fault, records, writers)
+    for w in writers.values():
+        _raw_type(w)  # refuses unsupported types before any data is read
+    sid, fault = f"__{tag}_sid", f"__{tag}_fault"
+    records = {wid: f"__{tag}_rec{wid}" for wid in writers}
+    out_schema = T.StructType(
+        list(df.schema.fields)
+        + [T.StructField(sid, T.IntegerType()), T.StructField(fault, T.StringType())]
+        + [T.StructField(records[w], _raw_type(writers[w])) for w in sorted(writers)]
+    )
+    names = out_schema.fieldNames()
+    frozen = dict(writers)
+
+    def run(batches):
+        return AA.decode_column(batches, value, frozen, allowed_by_topic, names)
+
+    decoded = df.mapInArrow(run, out_schema)
+    typed = {records[w]: _typed(F.col(records[w]), writers[w]) for w in writers if _has_timestamps(writers[w])}
+    if typed:
+        decoded = decoded.withColumns(typed)
+    return FramedDecode(decoded, sid, fault, records, writers)
 
 
 def _default_literal(default, dt: T.DataType) -> Column:
@@ -208,17 +232,3 @@ def _avro_json_value(c: Column, t: AvroType) -> Column:
 def _avro_json_struct(rec: Column, t: AvroType) -> Column:
     return F.struct(*[_avro_json_value(rec.getField(f.name), f.type).alias(f.name) for f in t.fields])
 
-
-def ids_per_topic(allowed: dict[str, list[int]]):
-    """A ``known`` rule for ``decode_framed``: each topic accepts only the
-    schema ids registered for its own subject."""
-
-    def rule(sid: Column) -> Column:
-        expr = None
-        for topic, ids in allowed.items():
-            cond = F.col("topic") == topic
-            val = sid.isin(*ids) if ids else F.lit(False)
-            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-        return expr if expr is not None else F.lit(False)
-
-    return rule

@@ -210,7 +210,7 @@ def avro_decode_rejects(spark: SparkSession, tables_dir: str,
         allowed[t] = list(found)
         writers.update({i: s.avro for i, s in found.items()})
     msgs = _topics(spark, tables_dir, topics=list(topics))
-    d = R.decode_framed(msgs, "value", writers, known=R.ids_per_topic(allowed))
+    d = R.decode_framed(msgs, "value", writers, allowed_by_topic=allowed)
     return d.df.where(F.col(d.fault).isNotNull()).select("topic", "partition", "offset", F.col(d.fault).alias("reason"))
 
 

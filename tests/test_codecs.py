@@ -74,9 +74,9 @@ def test_round_trip(spark, rows):
     # Strings with lone surrogates cannot be UTF-8 encoded; they are not data a table can hold.
     rows = [(a, s.encode("utf-8", "replace").decode("utf-8") if s else s, n, b) for a, s, n, b in rows]
     df = spark.createDataFrame(rows, "a long, s string, n int, b boolean")
-    enc = AB.encode_into(df, schema, "body")
-    dec = AB.decode_bodies(enc, "body", 1, F.lit(True), schema, "t")
-    out = dec.df.select(AB.assemble(dec, schema).alias("r"), F.col(dec.error).alias("e")).collect()
+    enc = AB.encode_into(df, schema, "body", 9)
+    dec = R.decode_framed(enc, "body", {9: schema})
+    out = dec.df.select(F.col(dec.records[9]).alias("r"), F.col(dec.fault).alias("e")).collect()
     assert sorted((r.r.a, r.r.s, r.r.n, r.r.b) for r in out) == sorted(rows)
     assert not any(r.e for r in out)
 
