@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from feedloom.sources.spread import spread
 from feedloom.sources.topics import stream_parquet
 
 FEED_SCHEMA = T.StructType(
@@ -22,7 +23,8 @@ FEED_SCHEMA = T.StructType(
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    """The landed feed, spread over all cores when the files are few."""
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def stream_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

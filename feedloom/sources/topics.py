@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.sources.spread import spread
+
 ENVELOPE = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -49,7 +51,7 @@ def read_topics(
     a regular expression searched in the topic name, case-sensitive.
     """
     df = spark.read.schema(ENVELOPE).parquet(path)
-    return df.where(_topic_filter(topics, pattern)).select(*ENVELOPE_COLUMNS)
+    return spread(df.where(_topic_filter(topics, pattern)).select(*ENVELOPE_COLUMNS))
 
 
 def replay(
