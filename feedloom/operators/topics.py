@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import avro_binary as AB
+from feedloom.functions.joins import small_side
 
 
 def describe(messages: DataFrame, pattern: str | None = None) -> DataFrame:
@@ -55,9 +56,7 @@ def schema_usage(messages: DataFrame, registered_ids: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_time"),
     )
     ids = registered_ids.select(F.col("schema_id").alias("__rid")).distinct()
-    # The registry is a small, fixed table: broadcasting it avoids shuffling
-    # the per-topic counts, whose size is (topics x schema ids).
-    joined = counts.join(F.broadcast(ids), counts["schema_id"] == ids["__rid"], "left")
+    joined = counts.join(small_side(ids), counts["schema_id"] == ids["__rid"], "left")
     return joined.select(
         "topic",
         "schema_id",

@@ -129,3 +129,47 @@ def test_inspect_capture_topic_limits_before_filtering(spark, tables_dir, topic)
     first = sorted((m for m in topic if m.topic == "capture-staff"), key=lambda m: (m.offset, m.partition))[:10]
     got = {(r.partition, r.offset) for r in TJ.inspect_capture_topic(spark, tables_dir).collect()}
     assert got <= {(m.partition, m.offset) for m in first if m.key is None}
+
+
+def _quarantine_reason(value: bytes | None):
+    if value is None:
+        return "null_value"
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+    try:
+        doc, end = json.JSONDecoder(object_pairs_hook=REF._no_dups).raw_decode(text.lstrip(" \t\n\r"))
+    except REF.Duplicate:
+        return "?"
+    except ValueError:
+        return "not_json"
+    if text.lstrip(" \t\n\r")[end:].strip(" \t\n\r"):
+        return "not_json"
+    if not isinstance(doc, dict):
+        return "not_object"
+    kinds = {"id": 64, "retweet_count": 32, "favorite_count": 32}
+    for k in REF.POST:
+        v = doc.get(k)
+        if v is None:
+            continue
+        if k in kinds:
+            ok = REF.is_int(v, kinds[k])
+        elif k in ("favorited", "retweeted"):
+            ok = isinstance(v, bool)
+        else:
+            ok = isinstance(v, str) or (isinstance(v, (int, float)) and not isinstance(v, bool))
+        if not ok:
+            return f"bad_type:{k}"
+    return None
+
+
+def test_json_decode_quarantine(spark, tables_dir, topic):
+    got = {(r.partition, r.offset): r.reason for r in TJ.json_decode_quarantine(spark, tables_dir).collect()}
+    for m in topic:
+        if m.topic != "feed-json":
+            continue
+        want = _quarantine_reason(m.value)
+        if want == "?":
+            continue
+        assert got.get((m.partition, m.offset)) == want, (m.partition, m.offset, m.value[:80] if m.value else None)
