@@ -166,3 +166,22 @@ def test_avro_encode_records_round_trip(spark, tables_dir, staff):
         assert fault is None and sid == 4
         us = int(s.modified.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
         assert rec == {"id": s.id, "name": s.name, "email": s.email, "department": s.department, "modified": us // 1000}
+
+
+def test_assign_ids_across_ranges(spark):
+    import random
+
+    from feedloom.operators.tables import assign_ids
+
+    rng = random.Random(7)
+    # Made-up submissions: mostly missing ids, some explicit ids below and above the running maximum.
+    rows = [(seq, None if rng.random() < 0.6 else rng.randint(1, 3000)) for seq in range(1, 801)]
+    base = 500
+    top, want = base, {}
+    for seq, i in rows:
+        new = top + 1 if i is None else i
+        top = max(top, new)
+        want[seq] = new
+    df = spark.createDataFrame(rows, "load_seq long, id long")
+    got = {r.load_seq: r.assigned_id for r in assign_ids(df, "load_seq", "id", base, ranges=7).collect()}
+    assert got == want
