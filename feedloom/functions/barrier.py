@@ -3,10 +3,9 @@
 Several Catalyst rules substitute a projected column by its defining
 expression: filter pushdown below projections, and the lineage tracking of
 join keys behind runtime filters. For a column that is costly and used many
-times (a parsed JSON document) this repeats the work per use; for the Avro
-decoder's position chain, where each position refers to the previous one
-several times, substitution grows the expression exponentially with the
-number of fields.
+times (a parsed JSON document read by every check) this repeats the work per
+use, and for chains of columns that each refer to the previous one several
+times it grows the expression exponentially.
 
 ``fenced(df, columns)`` re-emits those columns through a generator that
 yields exactly one row per input row (``inline`` of a one-element array).
