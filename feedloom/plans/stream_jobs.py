@@ -28,6 +28,7 @@ from feedloom.sources.topics import ENVELOPE, ENVELOPE_COLUMNS, stream_topics
 from feedloom.streaming import capture as CP
 from feedloom.streaming import consume as CS
 from feedloom.streaming.publish import FeedTopic, publish_feed, read_messages
+from feedloom.streaming.mirror import maintain_mirror
 from feedloom.streaming.runner import read_sink, run_available, stream_sink, write_batch
 
 STAFF_SCHEMA = T.StructType(
@@ -285,6 +286,16 @@ def publish_json_topic(spark: SparkSession, tables_dir: str, topic: str = "staff
     return spark.read.schema(ENVELOPE).parquet(folder).select(*ENVELOPE_COLUMNS)
 
 
+def mirror_captured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mirror of the captured table kept by merging the capture topic's
+    messages by id, as a stream; redeliveries and replays change nothing."""
+    run = new_run_dir(spark, "mirror_captured_table")
+    msgs = stream_topics(spark, _topic_log(tables_dir), topics=[S.CAPTURE_TOPIC])
+    rows = _decoded_stream(spark, tables_dir, msgs)
+    return maintain_mirror(spark, rows, "id", ["offset", "partition"], S.STAFF_COLUMNS,
+                           f"{run}/tables/mirror", f"{run}/checkpoints/mirror")
+
+
 # --- text files ----------------------------------------------------------------------------
 
 
@@ -293,10 +304,11 @@ def _text_lines(decoded_rows: DataFrame) -> DataFrame:
 
 
 def _decoded_stream(spark: SparkSession, tables_dir: str, msgs: DataFrame) -> DataFrame:
+    """Decodable capture messages as table rows with their position."""
     writers = writer_schemas(spark, tables_dir, RG.value_subject(S.CAPTURE_TOPIC))
     d = R.decode_framed(msgs, "value", writers)
     ok = F.col(d.fault).isNull() & F.col("value").isNotNull()
-    return d.df.where(ok).select(*R.by_name(d))
+    return d.df.where(ok).select("partition", "offset", *R.by_name(d))
 
 
 def _write_text(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> DataFrame:

@@ -205,16 +205,16 @@ def seed_staff_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- captured copies ----------------------------------------------------------------------
 
 
-def mirror_captured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The captured table rebuilt from its capture topic: per id, the row of
-    the message with the greatest offset."""
+def latest_captured_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The captured table as its capture topic holds it, in one batch: per
+    id, the row of the message with the greatest offset."""
     msgs = decoded_capture(spark, tables_dir)
     return TB.latest_by_key(msgs, "id", ["offset", "partition"], S.STAFF_COLUMNS).select(*S.STAFF_COLUMNS)
 
 
 def capture_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids not yet captured, deleted since capture, or changed since."""
-    captured = mirror_captured_table(spark, tables_dir)
+    captured = latest_captured_rows(spark, tables_dir)
     millis = (F.unix_millis, F.unix_millis)
     return TB.reconcile(_staff(spark, tables_dir), captured, "id", compare={"modified": millis},
                         columns=[c for c in S.STAFF_COLUMNS if c != "id"])

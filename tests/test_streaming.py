@@ -46,3 +46,27 @@ def test_json_feed_to_table_matches_batch_checks(spark, tables_dir):
     matched = FJ.filter_track_terms(spark, tables_dir)
     accepted = FJ.require_fields(spark, tables_dir).where("ok").select("seq")
     assert streamed.count() == matched.join(accepted, "seq").count()
+
+
+def test_mirror_merge_is_idempotent_under_replay(spark, tables_dir):
+    from feedloom.operators.tables import latest_by_key, merge_by_key
+    from feedloom.plans import settings as S
+    from feedloom.streaming.mirror import read_version
+    from feedloom.streaming.runner import write_batch
+
+    run = new_run_dir(spark, "test_mirror")
+    folder = f"{run}/mirror"
+    # Made-up capture rows: id 1 updated twice, id 2 once, then the same rows delivered again.
+    rows = spark.createDataFrame(
+        [(0, 1, 1, "a", None, "x", None), (0, 2, 1, "b", None, "x", None), (0, 3, 2, "c", None, "y", None)],
+        "partition int, offset long, id long, name string, email string, department string, modified timestamp",
+    )
+    schema = rows.select(*S.STAFF_COLUMNS, "offset", "partition").schema
+
+    for batch_id in (0, 1, 1):  # batch 1 replays the same rows after a failure
+        updates = latest_by_key(rows, "id", ["offset", "partition"], S.STAFF_COLUMNS + ["offset", "partition"])
+        current = read_version(spark, folder, schema, before=batch_id)
+        write_batch(merge_by_key(current, updates.select(*S.STAFF_COLUMNS, "offset", "partition"), "id",
+                                 ["offset", "partition"], S.STAFF_COLUMNS), folder, batch_id)
+    got = sorted((r.id, r.name) for r in read_version(spark, folder, schema).collect())
+    assert got == [(1, "b"), (2, "c")]

@@ -102,9 +102,13 @@ def _captured(spark, tables_dir):
     return latest
 
 
-def test_mirror_captured_table(spark, tables_dir):
+@pytest.mark.parametrize("job", ["batch", "stream"])
+def test_mirror_captured_table(spark, tables_dir, job):
+    from feedloom.plans import stream_jobs as SJ
+
     latest = _captured(spark, tables_dir)
-    got = {r.id: r for r in TJ.mirror_captured_table(spark, tables_dir).collect()}
+    build = TJ.latest_captured_rows if job == "batch" else SJ.mirror_captured_table
+    got = {r.id: r for r in build(spark, tables_dir).collect()}
     assert set(got) == set(latest)
     for i, rec in latest.items():
         r = got[i]
