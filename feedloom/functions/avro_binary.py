@@ -14,7 +14,6 @@ body.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,70 +62,12 @@ def encode_long(c: Column) -> Column:
     return varint(zigzag(c))
 
 
-def encode_string(c: Column) -> Column:
-    raw = F.encode(c, "UTF-8")
-    return F.concat(encode_long(F.octet_length(raw)), raw)
-
-
-def encode_bytes(c: Column) -> Column:
-    return F.concat(encode_long(F.octet_length(c)), c)
-
-
 def _timestamp_number(c: Column, logical: str) -> Column:
     if logical == "timestamp-millis":
         return F.unix_millis(c)
     return F.unix_micros(c)
 
 
-def encode_value(c: Column, t: AvroType, where: str) -> Column:
-    """Binary encoding of one value of type ``t``.
-
-    A null where the schema has no null branch fails the job: a record that
-    does not fit its schema must not be written.
-    """
-    if t.kind == "union":
-        inner = t.nullable_branch
-        if inner is None:
-            raise SchemaError(f"{where}: only unions of null and one type can be encoded")
-        null_index = [b.kind for b in t.branches].index("null")
-        value_index = 1 - null_index
-        return F.when(c.isNull(), F.lit(bytes([null_index * 2]))).otherwise(
-            F.concat(F.lit(bytes([value_index * 2])), encode_value(c, inner, where))
-        )
-    if t.kind == "null":
-        return F.when(c.isNull(), F.lit(b"")).otherwise(
-            F.raise_error(F.lit(f"{where}: value for a null-typed field"))
-        )
-    checked = F.when(c.isNull(), F.raise_error(F.lit(f"{where}: null value for non-null Avro field"))).otherwise(c)
-    if t.kind in ("long", "int"):
-        if t.kind == "long" and t.logical in ("timestamp-millis", "timestamp-micros"):
-            return encode_long(_timestamp_number(checked, t.logical))
-        if t.kind == "int":
-            checked = F.when(
-                checked.cast("bigint").between(-(2**31), 2**31 - 1), checked
-            ).otherwise(F.raise_error(F.lit(f"{where}: value outside the Avro int range")))
-        return encode_long(checked)
-    if t.kind == "boolean":
-        return F.when(checked, F.lit(b"\x01")).otherwise(F.lit(b"\x00"))
-    if t.kind == "string":
-        return encode_string(checked.cast("string"))
-    if t.kind == "bytes":
-        return encode_bytes(checked)
-    if t.kind == "enum":
-        idx = F.array_position(F.array(*[F.lit(s) for s in t.symbols]), checked)
-        return encode_long(
-            F.when(idx > 0, idx - 1).otherwise(F.raise_error(F.lit(f"{where}: not an enum symbol")))
-        )
-    if t.kind == "record":
-        return encode_record(checked, t, where)
-    raise SchemaError(f"{where}: type {t.kind} cannot be encoded")
-
-
-def encode_record(row: Column, t: AvroType, where: str = "record") -> Column:
-    """Body bytes of a struct column under record schema ``t`` (fields by name)."""
-    return F.concat(*[encode_value(row.getField(f.name), f.type, f"{where}.{f.name}") for f in t.fields])
-
-
 def encode_into(df: DataFrame, t: AvroType, out: str, schema_id: int | None = None,
                 fields: dict[str, Column] | None = None, tag: str = "enc") -> DataFrame:
     """Adds column ``out``: the Avro body (framed when ``schema_id`` is

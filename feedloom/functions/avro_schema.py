@@ -49,10 +49,6 @@ class AvroType:
     items: "AvroType | None" = None
     size: int | None = None
 
-    @property
-    def full_name(self) -> str | None:
-        return self.name
-
     def field(self, name: str) -> Field | None:
         for f in self.fields:
             if f.name == name:
@@ -254,6 +250,3 @@ def can_read(reader: AvroType, writer: AvroType) -> bool:
     return reader.kind in _PROMOTIONS.get(writer.kind, set())
 
 
-def same_schema(a: str, b: str) -> bool:
-    """Schema texts that parse to equal JSON are the same schema."""
-    return json.loads(a) == json.loads(b)

@@ -9,7 +9,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions import avro_binary as AB
 from feedloom.functions.avro_schema import parse_schema, record_schema_for
 from feedloom.functions.text import escape_controls, iso_millis_utc, record_line
 from feedloom.operators import records as R
