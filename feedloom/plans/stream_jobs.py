@@ -28,6 +28,8 @@ from feedloom.sources.topics import ENVELOPE, ENVELOPE_COLUMNS, stream_topics
 from feedloom.streaming import capture as CP
 from feedloom.streaming import consume as CS
 from feedloom.streaming.publish import FeedTopic, publish_feed, read_messages
+from feedloom.sinks.tables import save_table
+from feedloom.sinks.text import stream_lines
 from feedloom.streaming.mirror import maintain_mirror
 from feedloom.streaming.runner import read_sink, run_available, stream_sink, write_batch
 
@@ -259,8 +261,8 @@ def load_and_capture(spark: SparkSession, tables_dir: str, interval: str = "1 se
     run = new_run_dir(spark, "load_and_capture")
     result = TJ.load(spark, tables_dir)
     appended = f"{run}/tables/staff_appended"
-    result.accepted.write.mode("append").parquet(appended)
-    result.refused.write.mode("append").parquet(f"{run}/refused/{S.STAFF_TABLE}")
+    save_table(result.accepted, TableSource(S.STAFF_TABLE, path=appended), "append")
+    save_table(result.refused, TableSource("refused", path=f"{run}/refused/{S.STAFF_TABLE}"), "append")
     source = _staff_source(tables_dir).with_appended(appended)
     rows = f"{run}/tables/captured_rows"
     _capture_staff(spark, tables_dir, run, source, interval, rows_folder=rows)
@@ -311,17 +313,12 @@ def _decoded_stream(spark: SparkSession, tables_dir: str, msgs: DataFrame) -> Da
     return d.df.where(ok).select("partition", "offset", *R.by_name(d))
 
 
-def _write_text(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    run_available(lines.writeStream.format("text").option("path", out).option("checkpointLocation", checkpoint))
-    return spark.read.text(out).select(F.col("value").alias("line"))
-
-
 def capture_topic_to_text_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The capture topic decoded as a stream and written as text lines."""
     run = new_run_dir(spark, "capture_topic_to_text_file")
     msgs = stream_topics(spark, _topic_log(tables_dir), topics=[S.CAPTURE_TOPIC])
     lines = _text_lines(_decoded_stream(spark, tables_dir, msgs))
-    return _write_text(spark, lines, f"{run}/text", f"{run}/checkpoints/text")
+    return stream_lines(spark, lines, f"{run}/text", f"{run}/checkpoints/text")
 
 
 def table_to_text_file(spark: SparkSession, tables_dir: str, interval: str = "1 second") -> DataFrame:
@@ -332,4 +329,4 @@ def table_to_text_file(spark: SparkSession, tables_dir: str, interval: str = "1
     earlier = stream_topics(spark, _topic_log(tables_dir), topics=[S.CAPTURE_TOPIC])
     new = stream_sink(spark, folder, ENVELOPE)
     lines = _text_lines(_decoded_stream(spark, tables_dir, earlier.unionByName(new)))
-    return _write_text(spark, lines, f"{run}/text", f"{run}/checkpoints/text")
+    return stream_lines(spark, lines, f"{run}/text", f"{run}/checkpoints/text")

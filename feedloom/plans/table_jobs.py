@@ -16,6 +16,8 @@ from feedloom.operators import registry as REG
 from feedloom.operators import tables as TB
 from feedloom.plans import settings as S
 from feedloom.plans.topic_jobs import decoded_capture
+from feedloom.session import new_run_dir
+from feedloom.sinks.tables import save_table
 from feedloom.sources import registry as RG
 from feedloom.sources.tables import TableSource, read_table, snapshot
 
@@ -191,14 +193,27 @@ def load(spark: SparkSession, tables_dir: str, empty: bool = False) -> TB.LoadRe
 
 
 def write_staff_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staff table after appending the accepted submitted rows."""
+    """The staff table after appending the accepted submitted rows; refused
+    rows are recorded with their constraint. The table's existing files are
+    never rewritten: accepted rows go to a folder appended to the table."""
+    run = new_run_dir(spark, "write_staff_table")
     result = load(spark, tables_dir)
-    return _staff(spark, tables_dir).select(*S.STAFF_COLUMNS).unionByName(result.accepted)
+    appended = f"{run}/tables/{S.STAFF_TABLE}_appended"
+    save_table(result.accepted, TableSource(S.STAFF_TABLE, path=appended), "append")
+    save_table(result.refused, TableSource("refused", path=f"{run}/refused/{S.STAFF_TABLE}"), "append")
+    table = TableSource.parquet(tables_dir, S.STAFF_TABLE).with_appended(appended)
+    return table.read(spark).select(*S.STAFF_COLUMNS)
 
 
 def seed_staff_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A new staff table filled from the submitted rows."""
-    return load(spark, tables_dir, empty=True).accepted
+    """A staff table dropped, re-created and filled from the submitted rows;
+    refused rows are recorded with their constraint."""
+    run = new_run_dir(spark, "seed_staff_table")
+    result = load(spark, tables_dir, empty=True)
+    target = TableSource(S.STAFF_TABLE, path=f"{run}/tables/{S.STAFF_TABLE}")
+    save_table(result.accepted, target, "overwrite")
+    save_table(result.refused, TableSource("refused", path=f"{run}/refused/{S.STAFF_TABLE}"), "overwrite")
+    return target.read(spark).select(*S.STAFF_COLUMNS)
 
 
 # --- captured copies ----------------------------------------------------------------------
