@@ -35,10 +35,6 @@ class _Walk:
             return np.zeros(len(idx), dtype=np.int64)
         return self.data[np.minimum(idx, len(self.data) - 1)].astype(np.int64)
 
-    def active(self, guard: np.ndarray | None) -> np.ndarray:
-        a = self.live & ~self.err
-        return a if guard is None else a & guard
-
     def varint(self, act: np.ndarray) -> np.ndarray:
         """Zigzag varints at the positions of the active rows."""
         rows = np.flatnonzero(act)
@@ -144,16 +140,6 @@ def _read(walk: _Walk, t: AvroType, act: np.ndarray, out: dict, path: tuple[str,
     raise SchemaError(f"{'.'.join(path) or 'value'}: type {t.kind} cannot be decoded here")
 
 
-def arrow_type(t: AvroType) -> pa.DataType:
-    """Arrow type of a decoded value (timestamps stay epoch numbers)."""
-    if t.kind == "union":
-        return arrow_type(t.nullable_branch)
-    return {
-        "boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "string": pa.string(),
-        "bytes": pa.binary(), "enum": pa.string(), "null": pa.null(),
-    }.get(t.kind) or pa.struct([pa.field(f.name, arrow_type(f.type)) for f in t.fields])
-
-
 def _struct(t: AvroType, cols: dict, path: tuple[str, ...], valid: np.ndarray) -> pa.StructArray:
     arrays, names = [], []
     for f in t.fields:

@@ -33,6 +33,18 @@ from feedloom.sinks.text import stream_lines
 from feedloom.streaming.mirror import maintain_mirror
 from feedloom.streaming.runner import read_sink, run_available, stream_sink, write_batch
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# whose final content has a plain relational form.
+READ_TOPICS_BY_PATTERN_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_log
+WHERE regexp_matches(topic, '^feed-')
+"""
+
+POLL_TABLE_STREAM_SQL = """
+SELECT id, name, email, department, modified FROM staff
+"""
+
 STAFF_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),

@@ -104,3 +104,22 @@ def test_compatibility_rules():
     assert AS.can_read(v2, v1) and AS.can_read(v2, v2)
     assert not AS.can_read(v1, v2)  # long does not narrow to int
     assert not AS.can_read(v3, v1)  # x has no default
+
+
+def test_decode_edge_inputs(spark):
+    empty = spark.createDataFrame([], "value binary")
+    d = R.decode_framed(empty, "value", {4: ROW})
+    assert d.df.count() == 0
+    nulls = spark.createDataFrame([(None,), (None,)], "value binary")
+    d = R.decode_framed(nulls, "value", {4: ROW})
+    rows = d.df.select(F.col(d.fault).alias("f"), F.col(d.records[4]).alias("r")).collect()
+    assert [(r.f, r.r) for r in rows] == [(None, None), (None, None)]
+    # Two writers in one column: each row is decoded with the schema its header names.
+    other = AS.parse_schema({"type": "record", "name": "o", "fields": [{"name": "flag", "type": "boolean"}]})
+    body = bytes.fromhex(ROW_GOLDEN)
+    mixed = spark.createDataFrame([(b"\x00\x00\x00\x00\x04" + body,), (b"\x00\x00\x00\x00\x09\x01",)], "value binary")
+    d = R.decode_framed(mixed, "value", {4: ROW, 9: other})
+    got = d.df.select(F.col(d.schema_id).alias("s"), F.col(d.records[4]).alias("a"), F.col(d.records[9]).alias("b")).collect()
+    got = sorted(got, key=lambda r: r.s)
+    assert got[0].s == 4 and got[0].a.name == "ann" and got[0].b is None
+    assert got[1].s == 9 and got[1].b.flag is True and got[1].a is None
