@@ -1,4 +1,4 @@
-"""Avro binary encoding and decoding as Spark column expressions.
+"""Avro binary encoding as Spark column expressions, and registry framing.
 
 Everything here stays inside the JVM and whole-stage codegen: no Python runs
 per row. Encoding builds the body with ``concat`` over binary pieces; longs
@@ -14,7 +14,6 @@ body.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -1,8 +1,9 @@
 """Avro schemas as small Python values.
 
 Schemas are metadata: a handful of short JSON texts held in the registry
-table. They are read once when a job is built and turned into column
-expressions (see ``avro_binary``); no record data passes through here.
+table. They are read once when a job is built and drive the encoder
+(``avro_binary``) and the decoder (``avro_arrow``); no record data passes
+through here.
 
 Supported types are the ones ingestion tables need: null, boolean, int, long,
 string, bytes, enum, nested records, unions of null with one other type, and

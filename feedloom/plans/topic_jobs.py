@@ -2,7 +2,7 @@
 
 Decoding jobs fetch the writer schemas of a topic's subject from the
 registry table when the plan is built (a few rows), then decode every
-message in one pass over the topic with column expressions.
+message in one pass over the topic (see ``operators.records``).
 """
 
 from __future__ import annotations
