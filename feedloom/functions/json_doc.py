@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # Variant type names (as printed by schema_of_variant) that count as a JSON
 # integer within 64 bits. Larger integers come back as DECIMAL(n,0).
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# White space JSON allows around a value.
+_BLANKS = " \t\n\r"
 
 
 def path(key: str) -> str:
@@ -34,9 +36,10 @@ def single_object(doc: Column) -> Column:
     as_array = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
     first = F.try_variant_get(as_array, "$[0]", "variant")
     one = F.try_variant_get(as_array, "$[1]", "variant").isNull() & first.isNotNull()
-    is_object = F.startswith(F.schema_of_variant(first), F.lit("OBJECT"))
+    # One JSON value that starts with a brace is an object.
+    is_object = F.substring(F.ltrim(doc, F.lit(_BLANKS)), 1, 1) == F.lit("{")
     closes = F.try_parse_json(F.concat(F.lit('{"k":'), doc, F.lit("}"))).isNotNull()
-    return F.when(one & is_object & closes, first)
+    return F.when(is_object & one & closes, first)
 
 
 def single_value(doc: Column) -> Column:
