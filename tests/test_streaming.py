@@ -70,3 +70,68 @@ def test_mirror_merge_is_idempotent_under_replay(spark, tables_dir):
                                  ["offset", "partition"], S.STAFF_COLUMNS), folder, batch_id)
     got = sorted((r.id, r.name) for r in read_version(spark, folder, schema).collect())
     assert got == [(1, "b"), (2, "c")]
+
+
+def _feed(spark, tables_dir):
+    return spark.read.parquet(os.path.join(tables_dir, "feed_lines.parquet")).select("seq", "value").collect()
+
+
+def test_json_feed_to_topic_messages(spark, tables_dir):
+    import json
+
+    from tests import reference as REF
+
+    want = []
+    for r in _feed(spark, tables_dir):
+        doc, ambiguous = REF.one_object(r.value)
+        if not ambiguous and REF.outcome(r.value, avro=False) == "published":
+            want.append([(k, doc[k]) for k in REF.POST])
+    got = SJ.json_feed_to_topic(spark, tables_dir).collect()
+    assert all(m.key is None for m in got)
+    decoded = [json.loads(m.value.decode("utf-8"), object_pairs_hook=list) for m in got]
+    key = json.dumps
+    assert sorted(map(key, decoded)) == sorted(map(key, want))
+
+
+def test_avro_feed_to_topic_messages(spark, tables_dir):
+    import json
+
+    from tests import reference as REF
+
+    reg = spark.read.parquet(os.path.join(tables_dir, "schema_registry.parquet")).collect()
+    schemas = {r.schema_id: json.loads(r.schema_json) for r in reg if r.schema_id == 1}
+    want = []
+    for r in _feed(spark, tables_dir):
+        doc, ambiguous = REF.one_object(r.value)
+        if not ambiguous and REF.outcome(r.value, avro=True) == "published":
+            want.append({k: doc[k] for k in REF.POST})
+    got = []
+    for m in SJ.avro_feed_to_topic(spark, tables_dir).collect():
+        fault, sid, rec = REF.framed(bytes(m.value), schemas)
+        assert fault is None and sid == 1
+        got.append(rec)
+    assert sorted(map(json.dumps, got)) == sorted(map(json.dumps, want))
+
+
+def test_route_tables_to_topics_round_trip(spark, tables_dir):
+    import json
+
+    from tests import reference as REF
+
+    out = TJ.route_tables_to_topics(spark, tables_dir).collect()
+    staff = spark.read.parquet(os.path.join(tables_dir, "staff.parquet")).collect()
+    inserts = spark.read.parquet(os.path.join(tables_dir, "staff_inserts.parquet"))
+    staff_schema = TJ.derived_schema(spark.read.parquet(os.path.join(tables_dir, "staff.parquet")), "staff")
+    insert_schema = TJ.derived_schema(inserts, "staff_inserts")
+    by_topic = {"capture-staff": [], "capture-staff_inserts": []}
+    for m in out:
+        assert m.key is None
+        sid = int.from_bytes(m.value[1:5], "big")
+        schema = staff_schema if m.topic == "capture-staff" else insert_schema
+        fault, _, rec = REF.framed(bytes(m.value), {sid: json.loads(json.dumps(schema))})
+        assert fault is None
+        by_topic[m.topic].append(rec)
+    assert sorted(r["id"] for r in by_topic["capture-staff"]) == sorted(s.id for s in staff)
+    assert sorted(r["load_seq"] for r in by_topic["capture-staff_inserts"]) == sorted(
+        r.load_seq for r in inserts.collect())
+    assert {int.from_bytes(m.value[1:5], "big") for m in out if m.topic == "capture-staff"} == {4}
