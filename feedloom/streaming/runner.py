@@ -61,3 +61,18 @@ def stream_sink(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
     files)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     return spark.readStream.schema(full).parquet(table).select(*schema.fieldNames())
+
+
+def batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """The batch ids written to a batch-folder table, from its folder names."""
+    if not _exists(spark, table):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(BATCH_COLUMN + "="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)

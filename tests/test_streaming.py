@@ -48,28 +48,28 @@ def test_json_feed_to_table_matches_batch_checks(spark, tables_dir):
     assert streamed.count() == matched.join(accepted, "seq").count()
 
 
-def test_mirror_merge_is_idempotent_under_replay(spark, tables_dir):
-    from feedloom.operators.tables import latest_by_key, merge_by_key
+def test_mirror_merge_is_idempotent_under_redelivery(spark):
     from feedloom.plans import settings as S
-    from feedloom.streaming.mirror import read_version
-    from feedloom.streaming.runner import write_batch
+    from feedloom.streaming.mirror import maintain_mirror
 
     run = new_run_dir(spark, "test_mirror")
-    folder = f"{run}/mirror"
-    # Made-up capture rows: id 1 updated twice, id 2 once, then the same rows delivered again.
-    rows = spark.createDataFrame(
-        [(0, 1, 1, "a", None, "x", None), (0, 2, 1, "b", None, "x", None), (0, 3, 2, "c", None, "y", None)],
-        "partition int, offset long, id long, name string, email string, department string, modified timestamp",
-    )
-    schema = rows.select(*S.STAFF_COLUMNS, "offset", "partition").schema
-
-    for batch_id in (0, 1, 1):  # batch 1 replays the same rows after a failure
-        updates = latest_by_key(rows, "id", ["offset", "partition"], S.STAFF_COLUMNS + ["offset", "partition"])
-        current = read_version(spark, folder, schema, before=batch_id)
-        write_batch(merge_by_key(current, updates.select(*S.STAFF_COLUMNS, "offset", "partition"), "id",
-                                 ["offset", "partition"], S.STAFF_COLUMNS), folder, batch_id)
-    got = sorted((r.id, r.name) for r in read_version(spark, folder, schema).collect())
-    assert got == [(1, "b"), (2, "c")]
+    landing = f"{run}/landing"
+    schema = "partition int, offset long, id long, name string, email string, department string, modified timestamp"
+    # Made-up capture rows: id 1 updated once, ids 2, 3 and 7 spread over several key ranges.
+    first = [(0, 1, 1, "a", None, "x", None), (0, 2, 1, "b", None, "x", None),
+             (0, 3, 2, "c", None, "y", None), (0, 4, 3, "d", None, "y", None), (0, 5, 7, "e", None, "z", None)]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(landing)
+
+    def mirror():
+        stream = spark.readStream.schema(schema).parquet(landing)
+        return maintain_mirror(spark, stream, "id", ["offset", "partition"], S.STAFF_COLUMNS,
+                               f"{run}/mirror", f"{run}/checkpoint", bucket_width=2)
+
+    once = sorted((r.id, r.name) for r in mirror().collect())
+    assert once == [(1, "b"), (2, "c"), (3, "d"), (7, "e")]
+    # The same messages delivered again, plus an older copy of id 1: nothing changes.
+    spark.createDataFrame(first + [(0, 1, 1, "a", None, "x", None)], schema).write.mode("append").parquet(landing)
+    assert sorted((r.id, r.name) for r in mirror().collect()) == once
 
 
 def _feed(spark, tables_dir):
