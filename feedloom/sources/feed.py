@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedloom.sources.spread import spread
-from feedloom.sources.topics import stream_parquet
+from feedloom.sources.topics import MAX_FILES_PER_BATCH, stream_parquet
 
 FEED_SCHEMA = T.StructType(
     [
@@ -27,7 +27,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
-def stream_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def stream_feed(spark: SparkSession, path: str, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """The landed feed as a stream: new files in the landing folder become
     new micro-batches."""
     return stream_parquet(spark, path, FEED_SCHEMA, max_files=max_files)

@@ -82,8 +82,15 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Streaming read of a Parquet folder (or single file) from its start."""
+# Files per micro-batch: bounds what one batch caches and writes, so a
+# backlog (or a first run over a large landing folder) is processed in steps.
+MAX_FILES_PER_BATCH = 1000
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
+                   max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
+    """Streaming read of a Parquet folder (or single file) from its start,
+    at most ``max_files`` new files per micro-batch."""
     folder, glob = _split_file(spark, path)
     reader = spark.readStream.schema(schema)
     if glob:
@@ -94,10 +101,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_fil
 
 
 def stream_topics(
-    spark: SparkSession, path: str, topics: list[str] | None = None, pattern: str | None = None
+    spark: SparkSession, path: str, topics: list[str] | None = None, pattern: str | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Streaming read of the envelopes of some topics (subscribe by name or pattern)."""
-    return stream_parquet(spark, path, ENVELOPE).where(_topic_filter(topics, pattern)).select(*ENVELOPE_COLUMNS)
+    stream = stream_parquet(spark, path, ENVELOPE, max_files)
+    return stream.where(_topic_filter(topics, pattern)).select(*ENVELOPE_COLUMNS)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: list[str] | None = None, pattern: str | None = None,

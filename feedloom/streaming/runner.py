@@ -56,11 +56,12 @@ def console_preview(df: DataFrame, batch_id: int, rows: int = 20) -> None:
     df.show(rows, truncate=False)
 
 
-def stream_sink(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+def stream_sink(spark: SparkSession, table: str, schema: T.StructType, max_files: int = 1000) -> DataFrame:
     """A batch-folder sink table read as a stream (new batches arrive as new
-    files)."""
+    files), at most ``max_files`` files per micro-batch."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.readStream.schema(full).parquet(table).select(*schema.fieldNames())
+    reader = spark.readStream.schema(full).option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(table).select(*schema.fieldNames())
 
 
 def batch_ids(spark: SparkSession, table: str) -> list[int]:
