@@ -1,4 +1,4 @@
-"""Feed checks against a row-by-row Python reference on the whole feed."""
+"""Feed checks against a row-by-row brute-force Python version on the whole feed."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import os
 import pytest
 
 from feedloom.plans import feed_jobs as FJ
-from tests import reference as REF
+from tests import bruteforce as BF
 
 
 @pytest.fixture(scope="module")
@@ -22,14 +22,14 @@ def test_require_fields(spark, tables_dir, lines):
     got = {r.seq: r for r in FJ.require_fields(spark, tables_dir).collect()}
     assert set(got) == set(lines)
     for seq, value in lines.items():
-        doc, ambiguous = REF.one_object(value)
+        doc, ambiguous = BF.one_object(value)
         if ambiguous:
             continue
         r = got[seq]
         if doc is None:
             assert (r.ok, r.reason, r.missing) == (False, "not_json", None), seq
         else:
-            missing = [k for k in REF.POST if k not in doc]
+            missing = [k for k in BF.POST if k not in doc]
             assert r.missing == missing, seq
             assert r.reason == ("missing_field" if missing else None), seq
             assert r.ok == (not missing), seq
@@ -39,11 +39,11 @@ def test_filter_track_terms(spark, tables_dir, lines):
     got = {r.seq: r.value for r in FJ.filter_track_terms(spark, tables_dir).collect()}
     want = {}
     for seq, value in lines.items():
-        doc, ambiguous = REF.one_object(value)
+        doc, ambiguous = BF.one_object(value)
         if ambiguous:
             got.pop(seq, None)
             continue
-        if doc is not None and REF.mentions(doc.get("text")):
+        if doc is not None and BF.mentions(doc.get("text")):
             want[seq] = value
     assert got == want
 
@@ -51,7 +51,7 @@ def test_filter_track_terms(spark, tables_dir, lines):
 def test_filter_track_terms_laws(spark, tables_dir):
     base = {r.seq for r in FJ.filter_track_terms(spark, tables_dir).collect()}
     upper = {r.seq for r in FJ.filter_track_terms(spark, tables_dir, ["#CONOVIRUS", "#covid-19"]).collect()}
-    more = {r.seq for r in FJ.filter_track_terms(spark, tables_dir, REF.TERMS + ["#coronavirus"]).collect()}
+    more = {r.seq for r in FJ.filter_track_terms(spark, tables_dir, BF.TERMS + ["#coronavirus"]).collect()}
     assert base == upper
     assert base <= more
 
@@ -59,30 +59,30 @@ def test_filter_track_terms_laws(spark, tables_dir):
 def test_project_schema_fields(spark, tables_dir, lines):
     got = {r.seq: r.value for r in FJ.project_schema_fields(spark, tables_dir).collect()}
     for seq, value in lines.items():
-        doc, ambiguous = REF.one_object(value)
+        doc, ambiguous = BF.one_object(value)
         if ambiguous:
             continue
         if doc is None:
             assert seq not in got
             continue
-        want = [(k, doc[k]) for k in REF.POST if k in doc]
+        want = [(k, doc[k]) for k in BF.POST if k in doc]
         assert json.loads(got[seq], object_pairs_hook=list) == want, seq
 
 
 def test_validate_record_types(spark, tables_dir, lines):
     got = {r.seq: r.reason for r in FJ.validate_record_types(spark, tables_dir).collect()}
     for seq, value in lines.items():
-        doc, ambiguous = REF.one_object(value)
-        if ambiguous or doc is None or any(k not in doc for k in REF.POST):
+        doc, ambiguous = BF.one_object(value)
+        if ambiguous or doc is None or any(k not in doc for k in BF.POST):
             continue
-        bad = REF.first_invalid(doc)
+        bad = BF.first_invalid(doc)
         assert got[seq] == (f"invalid:{bad}" if bad else None), seq
 
 
 def test_feed_reject_report_counts_every_line(spark, tables_dir, lines):
     got = {r.outcome: r.lines for r in FJ.feed_reject_report(spark, tables_dir).collect()}
     assert sum(got.values()) == len(lines)
-    want = collections.Counter(REF.outcome(v, avro=True) for v in lines.values())
+    want = collections.Counter(BF.outcome(v, avro=True) for v in lines.values())
     ambiguous = want.pop(None, 0)
     for k, n in want.items():
         assert abs(got.get(k, 0) - n) <= ambiguous, k
@@ -90,7 +90,7 @@ def test_feed_reject_report_counts_every_line(spark, tables_dir, lines):
 
 def test_delivery_report(spark, tables_dir, lines):
     got = {(r.topic, r.status): r.messages for r in FJ.delivery_report(spark, tables_dir).collect()}
-    outcomes = [REF.outcome(v, avro=False) for v in lines.values()]
+    outcomes = [BF.outcome(v, avro=False) for v in lines.values()]
     ambiguous = outcomes.count(None)
     delivered = outcomes.count("published")
     refused = sum(1 for o in outcomes if o in ("not_json", "missing_field"))

@@ -79,13 +79,13 @@ def _feed(spark, tables_dir):
 def test_json_feed_to_topic_messages(spark, tables_dir):
     import json
 
-    from tests import reference as REF
+    from tests import bruteforce as BF
 
     want = []
     for r in _feed(spark, tables_dir):
-        doc, ambiguous = REF.one_object(r.value)
-        if not ambiguous and REF.outcome(r.value, avro=False) == "published":
-            want.append([(k, doc[k]) for k in REF.POST])
+        doc, ambiguous = BF.one_object(r.value)
+        if not ambiguous and BF.outcome(r.value, avro=False) == "published":
+            want.append([(k, doc[k]) for k in BF.POST])
     got = SJ.json_feed_to_topic(spark, tables_dir).collect()
     assert all(m.key is None for m in got)
     decoded = [json.loads(m.value.decode("utf-8"), object_pairs_hook=list) for m in got]
@@ -96,18 +96,18 @@ def test_json_feed_to_topic_messages(spark, tables_dir):
 def test_avro_feed_to_topic_messages(spark, tables_dir):
     import json
 
-    from tests import reference as REF
+    from tests import bruteforce as BF
 
     reg = spark.read.parquet(os.path.join(tables_dir, "schema_registry.parquet")).collect()
     schemas = {r.schema_id: json.loads(r.schema_json) for r in reg if r.schema_id == 1}
     want = []
     for r in _feed(spark, tables_dir):
-        doc, ambiguous = REF.one_object(r.value)
-        if not ambiguous and REF.outcome(r.value, avro=True) == "published":
-            want.append({k: doc[k] for k in REF.POST})
+        doc, ambiguous = BF.one_object(r.value)
+        if not ambiguous and BF.outcome(r.value, avro=True) == "published":
+            want.append({k: doc[k] for k in BF.POST})
     got = []
     for m in SJ.avro_feed_to_topic(spark, tables_dir).collect():
-        fault, sid, rec = REF.framed(bytes(m.value), schemas)
+        fault, sid, rec = BF.framed(bytes(m.value), schemas)
         assert fault is None and sid == 1
         got.append(rec)
     assert sorted(map(json.dumps, got)) == sorted(map(json.dumps, want))
@@ -116,7 +116,7 @@ def test_avro_feed_to_topic_messages(spark, tables_dir):
 def test_route_tables_to_topics_round_trip(spark, tables_dir):
     import json
 
-    from tests import reference as REF
+    from tests import bruteforce as BF
 
     out = TJ.route_tables_to_topics(spark, tables_dir).collect()
     staff = spark.read.parquet(os.path.join(tables_dir, "staff.parquet")).collect()
@@ -128,7 +128,7 @@ def test_route_tables_to_topics_round_trip(spark, tables_dir):
         assert m.key is None
         sid = int.from_bytes(m.value[1:5], "big")
         schema = staff_schema if m.topic == "capture-staff" else insert_schema
-        fault, _, rec = REF.framed(bytes(m.value), {sid: json.loads(json.dumps(schema))})
+        fault, _, rec = BF.framed(bytes(m.value), {sid: json.loads(json.dumps(schema))})
         assert fault is None
         by_topic[m.topic].append(rec)
     assert sorted(r["id"] for r in by_topic["capture-staff"]) == sorted(s.id for s in staff)

@@ -1,4 +1,4 @@
-"""Table jobs against a procedural reference applying rows one at a time."""
+"""Table jobs against a brute-force procedure applying rows one at a time."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import os
 import pytest
 
 from feedloom.plans import table_jobs as TJ
-from tests import reference as REF
+from tests import bruteforce as BF
 
 LIMITS = {"name": 100, "email": 200, "department": 200}
 
@@ -96,7 +96,7 @@ def _captured(spark, tables_dir):
     schemas = {r.schema_id: json.loads(r.schema_json) for r in reg if r.subject == "capture-staff-value"}
     latest = {}
     for m in sorted((m for m in topic if m.topic == "capture-staff"), key=lambda m: (m.offset, m.partition)):
-        fault, _, rec = REF.framed(m.value, schemas)
+        fault, _, rec = BF.framed(m.value, schemas)
         if fault is None and rec is not None:
             latest[rec["id"]] = rec
     return latest
@@ -166,7 +166,7 @@ def test_avro_encode_records_round_trip(spark, tables_dir, staff):
     schemas = {r.schema_id: json.loads(r.schema_json) for r in reg if r.schema_id == 4}
     got = {r.id: bytes(r.value) for r in TJ.avro_encode_records(spark, tables_dir).collect()}
     for s in staff:
-        fault, sid, rec = REF.framed(got[s.id], schemas)
+        fault, sid, rec = BF.framed(got[s.id], schemas)
         assert fault is None and sid == 4
         us = int(s.modified.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
         assert rec == {"id": s.id, "name": s.name, "email": s.email, "department": s.department, "modified": us // 1000}

@@ -1,4 +1,4 @@
-"""Topic decoding jobs against a Python reference decoder, message by message."""
+"""Topic decoding jobs against a brute-force Python decoder, message by message."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import os
 import pytest
 
 from feedloom.plans import topic_jobs as TJ
-from tests import reference as REF
+from tests import bruteforce as BF
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def test_avro_decode_records(spark, tables_dir, topic, registry):
     for m in topic:
         if m.topic != "feed-avro":
             continue
-        fault, sid, rec = REF.framed(m.value, schemas)
+        fault, sid, rec = BF.framed(m.value, schemas)
         if fault is None:
             want[(m.partition, m.offset)] = (sid, rec)
     assert set(got) == set(want)
@@ -43,7 +43,7 @@ def test_avro_decode_records(spark, tables_dir, topic, registry):
         if rec is None:
             assert r.id is None and r.text is None
             continue
-        for f in REF.POST:
+        for f in BF.POST:
             assert r[f] == rec[f], (k, f)
         assert r.source == rec.get("source")
 
@@ -54,7 +54,7 @@ def test_avro_read_latest_schema_fills_defaults(spark, tables_dir, topic, regist
     for m in topic:
         if m.topic != "feed-avro":
             continue
-        fault, sid, rec = REF.framed(m.value, schemas)
+        fault, sid, rec = BF.framed(m.value, schemas)
         if fault is not None:
             assert (m.partition, m.offset) not in got
         elif rec is not None:
@@ -69,7 +69,7 @@ def test_avro_decode_rejects(spark, tables_dir, topic, registry):
     want = {}
     for m in topic:
         if m.topic in per_topic:
-            fault, _, _ = REF.framed(m.value, per_topic[m.topic])
+            fault, _, _ = BF.framed(m.value, per_topic[m.topic])
             if fault:
                 want[(m.topic, m.partition, m.offset)] = fault
     assert got == want
@@ -81,7 +81,7 @@ def test_avro_decode_keys(spark, tables_dir, topic, registry):
     want = {}
     for m in topic:
         if m.topic == "feed-avro" and m.key is not None:
-            fault, _, rec = REF.framed(m.key, schemas)
+            fault, _, rec = BF.framed(m.key, schemas)
             want[(m.partition, m.offset)] = None if fault or rec is None else rec["name"]
     assert got == want
 
@@ -93,7 +93,7 @@ def test_capture_topic_to_table_and_json_lines(spark, tables_dir, topic, registr
     for m in topic:
         if m.topic != "capture-staff":
             continue
-        fault, _, rec = REF.framed(m.value, schemas)
+        fault, _, rec = BF.framed(m.value, schemas)
         k = (m.partition, m.offset)
         if fault or rec is None:
             assert k not in rows and k not in lines
@@ -119,8 +119,8 @@ def test_json_decode_records_keeps_bad_messages(spark, tables_dir, topic):
         if not isinstance(doc, dict):
             assert r.id is None and r.text is None
             continue
-        assert r.id == (doc.get("id") if REF.is_int(doc.get("id"), 64) else None)
-        assert r.retweet_count == (doc.get("retweet_count") if REF.is_int(doc.get("retweet_count"), 32) else None)
+        assert r.id == (doc.get("id") if BF.is_int(doc.get("id"), 64) else None)
+        assert r.retweet_count == (doc.get("retweet_count") if BF.is_int(doc.get("retweet_count"), 32) else None)
         assert r.favorited == (doc.get("favorited") if isinstance(doc.get("favorited"), bool) else None)
         assert r.text == (doc.get("text") if isinstance(doc.get("text"), str) else r.text)
 
@@ -139,8 +139,8 @@ def _quarantine_reason(value: bytes | None):
     except UnicodeDecodeError:
         return "not_utf8"
     try:
-        doc, end = json.JSONDecoder(object_pairs_hook=REF._no_dups).raw_decode(text.lstrip(" \t\n\r"))
-    except REF.Duplicate:
+        doc, end = json.JSONDecoder(object_pairs_hook=BF._no_dups).raw_decode(text.lstrip(" \t\n\r"))
+    except BF.Duplicate:
         return "?"
     except ValueError:
         return "not_json"
@@ -149,12 +149,12 @@ def _quarantine_reason(value: bytes | None):
     if not isinstance(doc, dict):
         return "not_object"
     kinds = {"id": 64, "retweet_count": 32, "favorite_count": 32}
-    for k in REF.POST:
+    for k in BF.POST:
         v = doc.get(k)
         if v is None:
             continue
         if k in kinds:
-            ok = REF.is_int(v, kinds[k])
+            ok = BF.is_int(v, kinds[k])
         elif k in ("favorited", "retweeted"):
             ok = isinstance(v, bool)
         else:
