@@ -189,3 +189,27 @@ def test_assign_ids_across_ranges(spark):
     df = spark.createDataFrame(rows, "load_seq long, id long")
     got = {r.load_seq: r.assigned_id for r in assign_ids(df, "load_seq", "id", base, ranges=7).collect()}
     assert got == want
+
+
+def test_table_rows_to_avro_bodies(spark, tables_dir, inserts):
+    expected_schema = {"type": "record", "name": "staff_inserts", "fields": [
+        {"name": "load_seq", "type": "long"},
+        {"name": "loaded_at", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+        {"name": "id", "type": ["null", "long"], "default": None},
+        {"name": "name", "type": ["null", "string"], "default": None},
+        {"name": "email", "type": ["null", "string"], "default": None},
+        {"name": "department", "type": ["null", "string"], "default": None},
+        {"name": "modified", "type": ["null", {"type": "long", "logicalType": "timestamp-millis"}], "default": None},
+    ]}
+    df = spark.read.parquet(os.path.join(tables_dir, "staff_inserts.parquet"))
+    assert TJ.derived_schema(df, "staff_inserts") == expected_schema
+
+    def ms(ts):
+        return None if ts is None else int(ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) // 1000
+
+    got = {r.load_seq: bytes(r.body) for r in TJ.table_rows_to_avro(spark, tables_dir).collect()}
+    for r in inserts:
+        rec, end = BF.decode_body(got[r.load_seq], 0, expected_schema)
+        assert end == len(got[r.load_seq])
+        assert rec == {"load_seq": r.load_seq, "loaded_at": ms(r.loaded_at), "id": r.id, "name": r.name,
+                       "email": r.email, "department": r.department, "modified": ms(r.modified)}
