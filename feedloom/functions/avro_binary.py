@@ -54,7 +54,9 @@ def varint(z: Column) -> Column:
     word2 = F.shiftleft(byte(8), 8).bitwiseOR(byte(9))
     head = F.substring(F.lpad(F.hex(word1), 16, "0"), 1, 16).substr(F.lit(1), F.least(length, F.lit(8)) * 2)
     tail = F.when(length > 8, F.lpad(F.hex(word2), 4, "0").substr(F.lit(1), (length - 8) * 2)).otherwise(F.lit(""))
-    return F.unhex(F.concat(head, tail))
+    full = F.unhex(F.concat(head, tail))
+    # Most values (lengths, small counts) fit one byte: skip the assembly.
+    return F.when((z >= 0) & (z < 128), F.unhex(F.lpad(F.hex(z), 2, "0"))).otherwise(full)
 
 
 def encode_long(c: Column) -> Column:
