@@ -135,3 +135,19 @@ def test_route_tables_to_topics_round_trip(spark, tables_dir):
     assert sorted(r["load_seq"] for r in by_topic["capture-staff_inserts"]) == sorted(
         r.load_seq for r in inserts.collect())
     assert {int.from_bytes(m.value[1:5], "big") for m in out if m.topic == "capture-staff"} == {4}
+
+
+def test_publishing_logs_delivery_counts(spark, tables_dir, caplog):
+    import logging
+
+    from tests import bruteforce as BF
+
+    lines = _feed(spark, tables_dir)
+    want = sum(1 for r in lines if BF.outcome(r.value, avro=False) == "published")
+    with caplog.at_level(logging.INFO, logger="feedloom.delivery"):
+        SJ.json_feed_to_topic(spark, tables_dir)
+    reports = [r.getMessage() for r in caplog.records if r.name == "feedloom.delivery"]
+    assert reports and all("delivered" in m for m in reports)
+    delivered = sum(int(m.split(": ")[1].split(" delivered")[0]) for m in reports)
+    ambiguous = sum(1 for r in lines if BF.outcome(r.value, avro=False) is None)
+    assert abs(delivered - want) <= ambiguous
