@@ -39,3 +39,13 @@ def test_generated_ids_do_not_use_a_single_task_over_the_rows(spark, tables_dir)
 
 def test_first_messages_is_a_top_k(spark, tables_dir):
     assert "TakeOrderedAndProject" in _plan(TP.first_messages(spark, tables_dir))
+
+
+def test_feed_document_is_parsed_once(spark, tables_dir):
+    from feedloom.plans import feed_jobs as FJ
+
+    plan = _plan(FJ.feed_reject_report(spark, tables_dir))
+    # The parsed document is emitted by a generator and read as a column by
+    # every check: two wrapped parses per line, not two per check.
+    assert "Generate inline" in plan
+    assert plan.count("try_parse_json") <= 2
