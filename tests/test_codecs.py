@@ -123,3 +123,44 @@ def test_decode_edge_inputs(spark):
     got = sorted(got, key=lambda r: r.s)
     assert got[0].s == 4 and got[0].a.name == "ann" and got[0].b is None
     assert got[1].s == 9 and got[1].b.flag is True and got[1].a is None
+
+
+def _java_bytes(spark, schema_json: str, rows: list[tuple]) -> list[bytes]:
+    """Bodies written by the Avro Java library on Spark's classpath."""
+    jvm = spark.sparkContext._jvm
+    schema = jvm.org.apache.avro.Schema.Parser().parse(schema_json)
+    writer = jvm.org.apache.avro.generic.GenericDatumWriter(schema)
+    out = []
+    for a, s, n, b in rows:
+        rec = jvm.org.apache.avro.generic.GenericData.Record(schema)
+        rec.put("a", jvm.java.lang.Long.valueOf(str(a)))
+        rec.put("s", s)
+        rec.put("n", jvm.java.lang.Integer.valueOf(str(n)))
+        rec.put("b", jvm.java.lang.Boolean.valueOf(b))
+        buf = jvm.java.io.ByteArrayOutputStream()
+        enc = jvm.org.apache.avro.io.EncoderFactory.get().binaryEncoder(buf, None)
+        writer.write(rec, enc)
+        enc.flush()
+        out.append(bytes(buf.toByteArray()))
+    return out
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1),
+                          st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)),
+                          st.integers(-(2**31), 2**31 - 1), st.booleans()), min_size=1, max_size=20))
+def test_matches_the_java_library(spark, rows):
+    import json as _json
+
+    schema_doc = {"type": "record", "name": "r", "fields": [
+        {"name": "a", "type": "long"}, {"name": "s", "type": ["null", "string"]},
+        {"name": "n", "type": "int"}, {"name": "b", "type": "boolean"}]}
+    java = _java_bytes(spark, _json.dumps(schema_doc), rows)
+    schema = AS.parse_schema(schema_doc)
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a long, s string, n int, b boolean")
+    ours = {r.i: bytes(r.body) for r in AB.encode_into(df, schema, "body").select("i", "body").collect()}
+    assert [ours[i] for i in range(len(rows))] == java
+    framed = spark.createDataFrame([(i, b"\x00\x00\x00\x00\x07" + body) for i, body in enumerate(java)], "i int, value binary")
+    d = R.decode_framed(framed, "value", {7: schema})
+    back = {r.i: r.r for r in d.df.select("i", F.col(d.records[7]).alias("r")).collect()}
+    assert [(back[i].a, back[i].s, back[i].n, back[i].b) for i in range(len(rows))] == rows
