@@ -151,3 +151,34 @@ def test_publishing_logs_delivery_counts(spark, tables_dir, caplog):
     delivered = sum(int(m.split(": ")[1].split(" delivered")[0]) for m in reports)
     ambiguous = sum(1 for r in lines if BF.outcome(r.value, avro=False) is None)
     assert abs(delivered - want) <= ambiguous
+
+
+def test_publish_restart_neither_loses_nor_repeats(spark):
+    import datetime as dt
+    import json
+
+    from feedloom.plans import settings as S
+    from feedloom.streaming.publish import FeedTopic, publish_feed, read_messages, read_refusals
+
+    run = new_run_dir(spark, "test_publish_restart")
+    landing = f"{run}/landing"
+
+    def post(i, text):
+        # Made-up posts for the test.
+        return json.dumps({"created_at": "Wed Mar 11 08:15:30 +0000 2020", "id": 1237000000000000000 + i,
+                           "id_str": str(1237000000000000000 + i), "text": text, "retweet_count": i,
+                           "favorite_count": 0, "favorited": False, "retweeted": False, "lang": "en"})
+
+    def land(rows):
+        when = dt.datetime(2020, 3, 11)
+        spark.createDataFrame([(seq, when, v) for seq, v in rows], "seq long, received_at timestamp, value string") \
+            .write.mode("append").parquet(landing)
+
+    topic = FeedTopic("feed-json", f"{run}/topic", f"{run}/quarantine", S.POST_NAMES, S.DEFAULT_TERMS, 3)
+    land([(1, post(1, "a #COVID-19 b")), (2, post(2, "nothing here")), (3, "{broken")])
+    publish_feed(spark, landing, [topic], f"{run}/checkpoint")
+    land([(4, post(4, "#conovirus")), (5, post(5, "x (#covid-19)"))])
+    publish_feed(spark, landing, [topic], f"{run}/checkpoint")
+    offsets = sorted(r.offset for r in read_messages(spark, topic).collect())
+    assert offsets == [1, 4, 5]
+    assert [(r.seq, r.reason) for r in read_refusals(spark, topic).collect()] == [(3, "not_json")]
