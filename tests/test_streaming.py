@@ -182,3 +182,17 @@ def test_publish_restart_neither_loses_nor_repeats(spark):
     offsets = sorted(r.offset for r in read_messages(spark, topic).collect())
     assert offsets == [1, 4, 5]
     assert [(r.seq, r.reason) for r in read_refusals(spark, topic).collect()] == [(3, "not_json")]
+
+
+def test_streamed_and_batch_topic_decodes_agree(spark, tables_dir):
+    from feedloom.plans import feed_jobs as FJ
+    from feedloom.plans import topic_jobs as TP
+
+    cols = ["created_at", "id", "id_str", "text", "retweet_count", "favorite_count", "favorited", "retweeted", "lang"]
+    streamed = SJ.json_topic_to_table(spark, tables_dir, console=False).select(*cols)
+    batch = TP.json_decode_records(spark, tables_dir).select(*cols)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    published = {r.outcome: r.lines for r in FJ.feed_reject_report(spark, tables_dir).collect()}.get("published", 0)
+    avro_rows = SJ.avro_feed_to_table(spark, tables_dir)
+    assert avro_rows.count() == published
+    assert avro_rows.where("source <> 'web' OR source IS NULL").count() == 0
