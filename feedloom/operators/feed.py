@@ -33,12 +33,18 @@ def missing_keys(doc: Column, fields: list[str]) -> Column:
     )
 
 
-def require_fields(df: DataFrame, fields: list[str]) -> DataFrame:
+def require_fields(df: DataFrame, fields: list[str], strict: bool = False) -> DataFrame:
     """Marks each line ``ok`` or refused with ``reason`` ``not_json`` /
-    ``missing_field``, and lists the ``missing`` keys (null for non-JSON)."""
+    ``missing_field``, and lists the ``missing`` keys (null for non-JSON).
+
+    With ``strict``, a refused line fails the job instead (``raise_error``
+    naming the reason), for feeds where a bad document must stop ingestion.
+    """
     doc = F.col(DOC)
     missing = F.when(doc.isNotNull(), missing_keys(doc, fields))
     reason = F.when(doc.isNull(), F.lit("not_json")).when(F.size(missing) > 0, F.lit("missing_field"))
+    if strict:
+        reason = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("refused feed line: "), reason)))
     return df.withColumn("missing", missing).withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
 

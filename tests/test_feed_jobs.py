@@ -96,3 +96,16 @@ def test_delivery_report(spark, tables_dir, lines):
     refused = sum(1 for o in outcomes if o in ("not_json", "missing_field"))
     assert abs(got.get(("feed-json", "delivered"), 0) - delivered) <= ambiguous
     assert abs(got.get(("feed-json", "refused"), 0) - refused) <= ambiguous
+
+
+def test_strict_mode_fails_on_a_refused_line(spark):
+    from pyspark.errors import PySparkException
+
+    from feedloom.operators import feed as FD
+
+    # Made-up lines: one good document, one that is not JSON.
+    good = json.dumps({k: None for k in BF.POST})
+    df = FD.parse(spark.createDataFrame([(1, good), (2, "{oops")], "seq long, value string"))
+    assert FD.require_fields(df, BF.POST, strict=True).where("seq = 1").select("ok").first().ok
+    with pytest.raises(PySparkException, match="not_json"):
+        FD.require_fields(df, BF.POST, strict=True).collect()
