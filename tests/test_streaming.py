@@ -196,3 +196,16 @@ def test_streamed_and_batch_topic_decodes_agree(spark, tables_dir):
     avro_rows = SJ.avro_feed_to_table(spark, tables_dir)
     assert avro_rows.count() == published
     assert avro_rows.where("source <> 'web' OR source IS NULL").count() == 0
+
+
+def test_json_rows_keeps_requested_envelope_columns(spark, tables_dir):
+    from feedloom.plans import settings as S
+    from feedloom.plans import topic_jobs as TP
+    from feedloom.streaming.consume import json_rows
+
+    msgs = spark.read.parquet(os.path.join(tables_dir, "topic_log.parquet")).where("topic = 'feed-json'")
+    rows = json_rows(msgs, S.POST_SCHEMA, keep=("partition", "offset"))
+    assert rows.columns[:3] == ["partition", "offset", "key"]
+    batch = TP.json_decode_records(spark, tables_dir)
+    cols = ["partition", "offset", "id", "text"]
+    assert rows.select(*cols).exceptAll(batch.select(*cols)).count() == 0
