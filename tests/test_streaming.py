@@ -209,3 +209,21 @@ def test_json_rows_keeps_requested_envelope_columns(spark, tables_dir):
     batch = TP.json_decode_records(spark, tables_dir)
     cols = ["partition", "offset", "id", "text"]
     assert rows.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+
+
+def test_avro_consumer_keeps_envelope_columns(spark, tables_dir):
+    from feedloom.plans import topic_jobs as TP
+    from feedloom.sources import registry as RG
+    from feedloom.sources.topics import stream_topics
+    from feedloom.streaming import consume as CS
+
+    run = new_run_dir(spark, "test_avro_keep")
+    reg = spark.read.parquet(os.path.join(tables_dir, "schema_registry.parquet"))
+    reader = RG.latest_schema(reg, "feed-avro-value").avro
+    writers = TP.writer_schemas(spark, tables_dir, "feed-avro-value")
+    msgs = stream_topics(spark, os.path.join(tables_dir, "topic_log.parquet"), topics=["feed-avro"])
+    out = CS.avro_topic_to_table(spark, msgs, writers, reader, f"{run}/t", f"{run}/r", f"{run}/c",
+                                 keep=("partition", "offset"))
+    batch = TP.avro_read_latest_schema(spark, tables_dir)
+    assert out.columns[:2] == ["partition", "offset"]
+    assert out.exceptAll(batch.select(*out.columns)).count() == 0
