@@ -25,6 +25,7 @@ SIMILARITY_PERCENT = 80
 # no band; at 0.85, one in a million.
 BANDS = 24
 BAND_ROWS = 5
+LEADERS = 6  # of a bucket, that its members are compared with
 
 _WORD = tokens.word_bytes(tokens.SPACES)
 
@@ -143,9 +144,10 @@ def near_duplicates(
     count as one document.
 
     Equal sets become one before any comparison. In each band, every class is
-    compared with one leader, drawn anew for each band, so a group of any size
-    makes as many pairs as it has members. Members that are still apart after
-    that are compared with each other.
+    compared with up to ``LEADERS`` leaders: those of its bucket that share the
+    most buckets with others. They are the least edited copies of what the
+    group has in common, so they link whatever can be linked, and a group of
+    any size makes pairs in proportion to its members.
     """
     sketches = stored(_sketches(docs, doc_id, text, shingle_words, bands, band_rows), "near_dedup")
     classes = stored(
@@ -154,35 +156,23 @@ def near_duplicates(
         "near_dedup",
     )
     members = classes.select("class_id", "size", F.explode("bands").alias("key"))
+    shared = stored(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "near_dedup")
+    buckets = stored(members.join(shared, "key"), "near_dedup")
+    central = stored(buckets.groupBy("class_id").agg(F.sum("n").alias("mates")), "near_dedup")
     leaders = (
-        members.groupBy("key")
-        .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("class_id", "key"), "class_id"))["class_id"].alias("leader"))
-        .where("n > 1").select("key", "leader")
+        buckets.join(central, "class_id")
+        .groupBy("key", F.pmod(F.xxhash64("class_id", "key"), F.lit(LEADERS)).alias("slot"))
+        .agg(F.max(F.struct("mates", "class_id", "size")).alias("leader"))
+        .groupBy("key").agg(F.collect_list("leader").alias("leaders"))
     )
-    buckets = stored(members.join(stored(leaders, "near_dedup"), "key"), "near_dedup")
-    ordered = [F.least("class_id", "leader").alias("a"), F.greatest("class_id", "leader").alias("b")]
-    tried = stored(buckets.where("class_id <> leader").select(*ordered).distinct(), "near_dedup")
-    links = stored(_linked(docs, doc_id, text, tried, shingle_words, percent), "near_dedup")
-    groups = connected_components(links)
-
-    placed = buckets.join(groups, F.col("class_id") == F.col("node"), "left").select(
-        "key", "class_id", "size", F.coalesce("component", "class_id").alias("component")
+    tried = (
+        buckets.join(stored(leaders, "near_dedup"), "key").select("class_id", "size", F.explode("leaders").alias("leader"))
+        .where("class_id <> leader.class_id")
+        .where(100 * F.least("size", "leader.size") >= percent * F.greatest("size", "leader.size"))
+        .select(F.least("class_id", "leader.class_id").alias("a"), F.greatest("class_id", "leader.class_id").alias("b"))
+        .distinct()
     )
-    placed = stored(placed, "near_dedup")
-    split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
-    placed = stored(placed.join(stored(split.where("lo <> hi and n > 2").select("key"), "near_dedup"), "key"), "near_dedup")
-    other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("class_id", "size", "component")])
-    apart = (
-        placed.join(other, "key")
-        .where("class_id < other_class_id and component <> other_component")
-        .where(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
-        .select(F.col("class_id").alias("a"), F.col("other_class_id").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    apart = stored(apart, "near_dedup")
-    if not apart.isEmpty():
-        more = _linked(docs, doc_id, text, apart, shingle_words, percent)
-        groups = connected_components(links.union(more))
+    groups = connected_components(_linked(docs, doc_id, text, stored(tried, "near_dedup"), shingle_words, percent))
 
     named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
         "d1", "d2", F.coalesce("component", "class_id").alias("component_id")
