@@ -112,13 +112,14 @@ def _linked(docs: DataFrame, doc_id: str, text: str, pairs: DataFrame, n: int, p
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     needed = pairs.select(F.col("a").alias(doc_id)).union(pairs.select("b")).distinct()
-    found = docs.select(doc_id, text).join(needed, doc_id, "left_semi").mapInArrow(sets, f"id {id_type}, shingles array<long>")
+    # Joined in the same way at any size: the ids, like the pairs, grow with the documents.
+    found = docs.select(doc_id, text).hint("merge").join(needed, doc_id, "left_semi").mapInArrow(sets, f"id {id_type}, shingles array<long>")
     found = stored(found.dropDuplicates(["id"]), "near_dedup")
     left = found.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = found.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
     return (
-        pairs.join(left, "a").join(right, "b")
+        pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
         .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both))
         .select("a", "b")
     )
