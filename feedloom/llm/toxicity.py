@@ -22,8 +22,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAMS = (3, 4, 5, 6)
 STRETCH = 16  # words averaged together
-SAMPLE = 4_000  # texts per label that the model is fitted on
-SAMPLE_CHARS = 6_000  # longest text in that sample
+SAMPLE = 2_500  # texts per label that the model is fitted on
+SAMPLE_CHARS = 4_000  # longest text in that sample
 ROUNDS = 120
 TOXIC_SHARE = 0.4  # weight of the toxic texts in the fit, however many they are
 
@@ -52,7 +52,7 @@ class Bags:
         for n in NGRAMS:
             at = tokens.full_windows(bounds, n)
             grams.append((tokens.sequence_hashes(marked, n)[at] % np.uint64(BUCKETS)).astype(np.int32))
-            owners.append(np.searchsorted(bounds, at, "right") - 1)
+            owners.append((np.searchsorted(bounds, at, "right") - 1).astype(np.int32))
         owner = np.concatenate(owners)
         order = np.argsort(owner, kind="stable")
         self.gram = np.concatenate(grams)[order]
