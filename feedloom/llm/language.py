@@ -22,8 +22,8 @@ from feedloom.llm.toxicity import held_out
 WINDOW = 256  # bytes; a shorter rest is padded with zeros
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
-SAMPLE = 1_500  # texts per language that the network is fitted on
-SAMPLE_CHARS = 20_000
+SAMPLE = 800  # texts per language that the network is fitted on
+SAMPLE_CHARS = 4_000
 BATCH = 64
 EPOCHS = 4
 UNKNOWN = "und"
@@ -43,27 +43,24 @@ class ByteNetwork:
     def pooled(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The strongest answer of each filter in each window, and where it was."""
         strongest, places = [], []
-        for width, tables, bias in zip(WIDTHS, self.filters, self.bias):
-            answers = np.take(tables[0], windows[:, : WINDOW - width + 1], axis=0)
-            for j in range(1, width):
-                answers += np.take(tables[j], windows[:, j : WINDOW - width + 1 + j], axis=0)
+        for i in range(len(WIDTHS)):
+            answers = self._answers(windows, i)
             place = answers.argmax(axis=1)
             places.append(place)
-            strongest.append(np.take_along_axis(answers, place[:, None], axis=1)[:, 0] + bias)
+            strongest.append(np.take_along_axis(answers, place[:, None], axis=1)[:, 0] + self.bias[i])
         return np.concatenate(strongest, axis=1), np.concatenate(places, axis=1)
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        answers = np.concatenate(
-            [self._strongest(windows, w, t) + b for w, t, b in zip(WIDTHS, self.filters, self.bias)], axis=1
-        )
-        return _softmax(np.maximum(answers, 0) @ self.softmax + self.prior)
+        strongest = [self._answers(windows, i).max(axis=1) + self.bias[i] for i in range(len(WIDTHS))]
+        return _softmax(np.maximum(np.concatenate(strongest, axis=1), 0) @ self.softmax + self.prior)
 
-    @staticmethod
-    def _strongest(windows: np.ndarray, width: int, tables: np.ndarray) -> np.ndarray:
+    def _answers(self, windows: np.ndarray, i: int) -> np.ndarray:
+        """What the filters of one width say at each place."""
+        width, tables = WIDTHS[i], self.filters[i]
         answers = np.take(tables[0], windows[:, : WINDOW - width + 1], axis=0)
         for j in range(1, width):
             answers += np.take(tables[j], windows[:, j : WINDOW - width + 1 + j], axis=0)
-        return answers.max(axis=1)
+        return answers
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
