@@ -15,6 +15,8 @@ import pyarrow as pa
 # Texts are handled in pieces of about this many bytes; a longer text is one piece.
 PIECE_BYTES = 2_000_000
 
+POWERS_STEP = 1 << 20  # tables of powers come in multiples of this size
+
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -80,7 +82,7 @@ class Words:
         self.starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[1:-1]))
         self.ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | first[2:])) + 1
         self.rows = np.searchsorted(self.starts, offsets)
-        power, inverse = _powers(1 << max(16, int(len(data)).bit_length()))
+        power, inverse = _powers(-(-len(data) // POWERS_STEP) * POWERS_STEP + POWERS_STEP)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
         self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])

@@ -22,8 +22,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAMS = (3, 4, 5, 6)
 STRETCH = 16  # words averaged together
-SAMPLE = 2_500  # texts per label that the model is fitted on
-SAMPLE_CHARS = 4_000  # longest text in that sample
+SAMPLE = 1_500  # texts per label that the model is fitted on
+SAMPLE_CHARS = 3_000  # longest text in that sample
 ROUNDS = 120
 TOXIC_SHARE = 0.4  # weight of the toxic texts in the fit, however many they are
 
@@ -128,7 +128,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str =
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, bias = shared.value
-        for batch in tokens.pieces(batches, text):
+        for batch in tokens.pieces(batches, text, 1_000_000):
             bags = Bags(batch.column(text))
             odds = np.full(bags.n_texts, -np.inf)
             np.maximum.at(odds, bags.text, bags.stretches(weight) + bias)
