@@ -211,7 +211,8 @@ def _with_tokens(docs: DataFrame, text: str, wanted: DataFrame, unit: Unit) -> D
             )
 
     runs = wanted.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n", "wide")).alias("runs"))
-    return docs.join(runs, "doc").mapInArrow(fetch, "key long, doc long, start int, n short, tokens binary")
+    # Merged at any size, since the runs grow with the documents.
+    return docs.hint("merge").join(runs, "doc").mapInArrow(fetch, "key long, doc long, start int, n short, tokens binary")
 
 
 def _compared(runs: DataFrame, unit: Unit, find: Finder) -> DataFrame:
@@ -267,7 +268,7 @@ def with_repeats(docs: DataFrame, doc_id: str, text: str, unit: Unit, find: Find
     compared = _compared(runs, unit, find)
     whole = found.where("wide is null").select("doc", "start", (F.col("start") + F.col("n") + (unit.window - 1)).cast("int").alias("end"))
     spans = whole.union(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
-    return docs.drop("repeats").join(spans, F.col(doc_id).cast("long") == F.col("doc"), "left").drop("doc")
+    return docs.drop("repeats").hint("merge").join(spans, F.col(doc_id).cast("long") == F.col("doc"), "left").drop("doc")
 
 
 def spans_of(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
