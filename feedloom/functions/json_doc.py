@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant type names (as printed by schema_of_variant) that count as a JSON
@@ -30,9 +30,15 @@ def path(key: str) -> str:
     return "$[" + json.dumps(key) + "]"
 
 
+def keep_repeated_keys(spark: SparkSession) -> None:
+    """Let a document repeat a key, as JSON does; its last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def single_object(doc: Column) -> Column:
     """The document as a VARIANT object when it is exactly one JSON object
-    followed only by white space; null otherwise (including duplicate keys)."""
+    followed only by white space; null otherwise. For documents that repeat a
+    key, see ``keep_repeated_keys``."""
     as_array = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
     first = F.try_variant_get(as_array, "$[0]", "variant")
     one = F.try_variant_get(as_array, "$[1]", "variant").isNull() & first.isNotNull()

@@ -21,7 +21,9 @@ DOC = "__doc"
 
 
 def parse(df: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``__doc``: the document when it is one JSON object, else null."""
+    """Adds ``__doc``: the document when it is one JSON object, else null.
+    Of a repeated key the last value counts."""
+    J.keep_repeated_keys(df.sparkSession)
     return fenced(df.withColumn(DOC, J.single_object(F.col(value))), [DOC])
 
 

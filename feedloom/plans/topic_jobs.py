@@ -143,6 +143,7 @@ def json_quarantine_reason(value, doc) -> "F.Column":
 
 def json_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON messages that cannot be fully decoded, with the first reason."""
+    J.keep_repeated_keys(spark)
     msgs = _topics(spark, tables_dir, topics=[S.JSON_TOPIC])
     parsed = fenced(msgs.withColumn("__doc", J.single_value(F.col("value").cast("string"))), ["__doc"])
     out = parsed.select("partition", "offset", json_quarantine_reason(F.col("value"), F.col("__doc")).alias("reason"))

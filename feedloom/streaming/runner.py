@@ -24,7 +24,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,7 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_sink(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All rows written so far to a batch-folder sink table."""
-    if not _exists(spark, table):
+    if not exists(spark, table):
         return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     return spark.read.schema(full).parquet(table).select(*schema.fieldNames())
@@ -66,7 +66,7 @@ def stream_sink(spark: SparkSession, table: str, schema: T.StructType, max_files
 
 def batch_ids(spark: SparkSession, table: str) -> list[int]:
     """The batch ids written to a batch-folder table, from its folder names."""
-    if not _exists(spark, table):
+    if not exists(spark, table):
         return []
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)

@@ -11,29 +11,15 @@ POST = ["created_at", "id", "id_str", "text", "retweet_count", "favorite_count",
 TERMS = ["#conovirus", "#COVID-19"]
 
 
-class Duplicate(Exception):
-    pass
-
-
-def _no_dups(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise Duplicate()
-    return dict(pairs)
-
-
 def one_object(value):
     """(document, ambiguous): the document when the line is one JSON object
-    followed only by white space. Duplicate keys are ambiguous (either
-    answer is allowed), as are the non-standard NaN/Infinity literals."""
+    followed only by white space. Of a repeated key the last value counts.
+    Nothing is ambiguous at present."""
     if value is None:
         return None, False
     try:
-        doc, end = json.JSONDecoder(object_pairs_hook=_no_dups,
-                                    parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c))
+        doc, end = json.JSONDecoder(parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c))
                                     ).raw_decode(value.lstrip(" \t\n\r"))
-    except Duplicate:
-        return None, True
     except ValueError:
         return None, False
     rest = value.lstrip(" \t\n\r")[end:]

@@ -139,9 +139,7 @@ def _quarantine_reason(value: bytes | None):
     except UnicodeDecodeError:
         return "not_utf8"
     try:
-        doc, end = json.JSONDecoder(object_pairs_hook=BF._no_dups).raw_decode(text.lstrip(" \t\n\r"))
-    except BF.Duplicate:
-        return "?"
+        doc, end = json.JSONDecoder().raw_decode(text.lstrip(" \t\n\r"))
     except ValueError:
         return "not_json"
     if text.lstrip(" \t\n\r")[end:].strip(" \t\n\r"):
