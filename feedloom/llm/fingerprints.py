@@ -28,6 +28,7 @@ LEVELS = 1000  # of entropy
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 FEATURE_BITS = 5
+PIECE_BYTES = 1_000_000  # of text at a time: each byte takes about a hundred in memory
 
 _SCALE = 1 << 20
 _TERMS = np.array([0] + [round(c * np.log2(c) * _SCALE) for c in range(1, FEATURE + 1)])
@@ -57,7 +58,7 @@ def fit_rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS + 1, np.int64)
-        for batch in tokens.pieces(batches, text):
+        for batch in tokens.pieces(batches, text, PIECE_BYTES):
             data, offsets = tokens.utf8(batch.column(text))
             total += np.bincount(entropy_levels(data)[tokens.full_windows(offsets, FEATURE)], minlength=LEVELS + 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS + 1)), pa.array(total)], names=["level", "n"])
@@ -134,7 +135,7 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str], rarity: np.ndarr
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.pieces(batches, next(iter(columns))):
+        for batch in tokens.pieces(batches, next(iter(columns)), PIECE_BYTES):
             new = [pa.array(fingerprint(batch.column(c), shared.value), pa.string()) for c in columns]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *columns.values()])
 
