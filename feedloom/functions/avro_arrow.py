@@ -150,12 +150,13 @@ def _struct(t: AvroType, cols: dict, path: tuple[str, ...], valid: np.ndarray) -
     return pa.StructArray.from_arrays(arrays, names=names, mask=pa.array(~valid))
 
 
-def decode_batch(values: pa.Array, writers: dict[int, AvroType], known: tuple | None = None):
-    """Decode one Arrow array of framed values.
+def decode_batch(values: pa.Array, writers: dict[int, tuple[AvroType, pa.DataType]]):
+    """Decode one Arrow array of framed values; ``writers`` holds each schema
+    with the Arrow type of its records.
 
     Returns (schema_id int32 array, fault string array, {writer id: struct
     array}); a writer's struct is null on rows of other writers and on faulty
-    rows. ``known`` optionally restricts, per row, which ids are acceptable.
+    rows.
     """
     values = values.cast(pa.large_binary())
     n = len(values)
@@ -178,16 +179,13 @@ def decode_batch(values: pa.Array, writers: dict[int, AvroType], known: tuple |
         sid = (sid << 8) | np.where(framed, data[np.minimum(begin + 1 + k, max(len(data) - 1, 0))] if len(data) else 0, 0)
     sid = np.where(sid >= 2**31, sid - 2**32, sid)
     accepted = framed & np.isin(sid, list(writers))
-    if known is not None:
-        _, topics, allowed = known
-        ok = np.zeros(n, dtype=bool)
-        for topic, ids in allowed.items():
-            ok |= (topics == topic) & np.isin(sid, ids)
-        accepted &= ok
     fault[framed & ~accepted] = "unknown_schema"
     records = {}
-    for wid, schema in writers.items():
+    for wid, (schema, arrow_type) in writers.items():
         mine = accepted & (sid == wid)
+        if not mine.any():
+            records[wid] = pa.nulls(n, arrow_type)
+            continue
         walk = _Walk(data, begin + HEADER_BYTES, end, mine)
         cols: dict = {}
         _read(walk, schema, mine, cols, ())
@@ -197,16 +195,11 @@ def decode_batch(values: pa.Array, writers: dict[int, AvroType], known: tuple |
     return sid_arr, pa.array(fault, type=pa.string()), records
 
 
-def decode_column(batches, value: str, writers: dict[int, AvroType], allowed_by_topic: dict[str, list[int]] | None,
-                  out_names: list[str]):
-    """``mapInArrow`` body: each batch with its framed ``value`` column decoded
-    into a header id, a fault and one struct per writer schema."""
+def decode_column(batches, writers: dict[int, tuple[AvroType, pa.DataType]], out_names: list[str]):
+    """``mapInArrow`` body: the last column of each batch, the framed values,
+    replaced by a header id, a fault and one struct per writer schema."""
     for batch in batches:
-        values = batch.column(batch.schema.get_field_index(value))
-        known = None
-        if allowed_by_topic is not None:
-            topics = batch.column(batch.schema.get_field_index("topic")).to_numpy(zero_copy_only=False)
-            known = (None, topics, allowed_by_topic)
-        sid, fault, records = decode_batch(values, writers, known)
-        arrays = list(batch.columns) + [sid, fault] + [records[w] for w in sorted(writers)]
+        *kept, values = batch.columns
+        sid, fault, records = decode_batch(values, writers)
+        arrays = kept + [sid, fault] + [records[w] for w in sorted(writers)]
         yield pa.RecordBatch.from_arrays(arrays, names=out_names)

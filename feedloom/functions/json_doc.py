@@ -116,6 +116,27 @@ def string_member(obj: Column, key: str) -> Column:
     return F.when(is_string(m), F.try_variant_get(m, "$", "string"))
 
 
+def _number_text(text: Column, key: str, number: Column) -> Column:
+    """The digits of a member's number as the document spells them (``12.50``,
+    ``1e3``), which parsing normalises. A quote inside a JSON string follows a
+    backslash, so the pattern finds keys only; nested ones are told apart by value."""
+    spelled = F.regexp_extract_all(text, F.lit(rf'"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda x: x.try_cast("double") == number.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), number)
+
+
+def typed_member(obj: Column, text: Column, key: str, spark_type: str) -> Column:
+    """The member as a column of ``spark_type``; null when it is absent, null
+    or of another JSON type. A string column takes a number's text, read from
+    ``text``, the document itself."""
+    m = member(obj, key)
+    value = F.try_variant_get(m, "$", spark_type)
+    if spark_type != "string":
+        return F.when(fits(m, spark_type), value)
+    exact = is_string(m) | is_integer(m)
+    return F.when(exact, value).when(fits(m, "string", strings_take_numbers=True), _number_text(text, key, value))
+
+
 def _escape_term(term: str) -> str:
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in term)
 

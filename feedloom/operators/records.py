@@ -1,6 +1,7 @@
 """Record codecs as DataFrame-to-DataFrame operators (batch or streaming).
 
-JSON uses Spark's ``to_json``/``from_json``. Avro is encoded with column
+JSON is written by ``to_json`` and read through VARIANT, which keeps the JSON
+types that ``from_json`` would convert. Avro is encoded with column
 expressions (``functions.avro_binary``) and decoded over Arrow batches
 (``functions.avro_arrow``): one pass over the messages decodes every writer
 schema a topic carries, each row with the schema its header names, and the
@@ -14,10 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedloom.functions import avro_arrow as AA
 from feedloom.functions import avro_binary as AB
+from feedloom.functions import json_doc as J
 from feedloom.functions.avro_schema import AvroType, SchemaError, can_read, spark_type
+from feedloom.functions.barrier import fenced
 from feedloom.functions.text import iso_millis_utc
 
 # --- JSON --------------------------------------------------------------------------
@@ -39,14 +43,21 @@ def encode_json(df: DataFrame, columns: list[str] | None = None, keep_nulls: boo
     return F.encode(F.to_json(obj, opts), "UTF-8")
 
 
-def decode_json(value: Column, schema: T.StructType) -> Column:
-    """Struct parsed from JSON text or UTF-8 bytes against a fixed schema.
+def decode_json(df: DataFrame, value: str, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and the fields of ``schema`` (strings, integers and
+    booleans), read from the JSON text or UTF-8 bytes in column ``value``.
 
-    Permissive: a value that is not a JSON object gives a struct of nulls,
+    Every row stays: a value that is not exactly one JSON object gives nulls,
     and a field whose JSON value does not fit its type is null while the
-    other fields keep their values. Names match with case.
+    other fields keep their values. Names match with case; of a repeated key
+    the last value counts.
     """
-    return F.from_json(value.cast("string"), schema)
+    J.keep_repeated_keys(df.sparkSession)
+    text = F.col(value).cast("string")
+    parsed = fenced(df.select(*keep, text.alias("__text"), J.single_object(text).alias("__doc")), ["__doc"])
+    doc = F.col("__doc")
+    fields = [J.typed_member(doc, F.col("__text"), f.name, f.dataType.simpleString()).alias(f.name) for f in schema]
+    return parsed.select(*keep, *fields)
 
 
 # --- Avro encode ----------------------------------------------------------------------
@@ -111,16 +122,15 @@ def decode_framed(
     df: DataFrame,
     value: str,
     writers: dict[int, AvroType],
-    tag: str = "av",
-    allowed_by_topic: dict[str, list[int]] | None = None,
+    keep: list[str] | None = None,
 ) -> FramedDecode:
     """Decode registry-framed Avro in column ``value`` with the writer schema
-    its header names, in one pass over the messages.
+    its header names, in one pass over the messages. Only the
+    columns in ``keep`` (default: all) go through the decoder and come back.
 
     ``fault`` is null for decodable messages and for null values; otherwise
     ``too_short``, ``bad_magic``, ``unknown_schema`` (id not among
-    ``writers``, or not among ``allowed_by_topic[topic]`` when given) or
-    ``bad_body`` (ends early, bad union index or length).
+    ``writers``) or ``bad_body`` (ends early, bad union index or length).
 
     The bodies are decoded by ``mapInArrow`` over Arrow batches with
     vectorized array operations (this Spark build has no Avro connector);
@@ -128,28 +138,42 @@ def decode_framed(
     """
     if not writers:
         raise SchemaError("no writer schemas to decode with")
-    for w in writers.values():
-        _raw_type(w)  # refuses unsupported types before any data is read
-    sid, fault = f"__{tag}_sid", f"__{tag}_fault"
-    records = {wid: f"__{tag}_rec{wid}" for wid in writers}
+    keep = df.columns if keep is None else keep
+    sid, fault = "__sid", "__fault"
+    records = {wid: f"__rec{wid}" for wid in writers}
+    # Raises for unsupported types before any data is read.
+    raw = {wid: _raw_type(writers[wid]) for wid in sorted(writers)}
     out_schema = T.StructType(
-        list(df.schema.fields)
+        [df.schema[c] for c in keep]
         + [T.StructField(sid, T.IntegerType()), T.StructField(fault, T.StringType())]
-        + [T.StructField(records[w], _raw_type(writers[w])) for w in sorted(writers)]
+        + [T.StructField(records[wid], t) for wid, t in raw.items()]
     )
     names = out_schema.fieldNames()
-    frozen = dict(writers)
+    schemas = {wid: (writers[wid], to_arrow_type(t)) for wid, t in raw.items()}
 
     def run(batches):
-        return AA.decode_column(batches, value, frozen, allowed_by_topic, names)
+        return AA.decode_column(batches, schemas, names)
 
-    decoded = df.mapInArrow(run, out_schema)
+    decoded = df.select(*keep, F.col(value).alias("__framed")).mapInArrow(run, out_schema)
     typed = {records[w]: _typed(F.col(records[w]), writers[w]) for w in writers if _has_timestamps(writers[w])}
     if typed:
         decoded = decoded.withColumns(typed)
     return FramedDecode(decoded, sid, fault, records, writers)
 
 
+def decodable(t: AvroType) -> bool:
+    """Whether ``decode_framed`` can read records of this schema."""
+    try:
+        return isinstance(_raw_type(t), T.StructType)
+    except SchemaError:
+        return False
+
+
+def decoded_rows(decoded: FramedDecode) -> DataFrame:
+    """The messages that hold a decoded record: no fault, and not a null value."""
+    return decoded.df.where(F.col(decoded.fault).isNull() & F.col(decoded.schema_id).isNotNull())
+
+
 def _default_literal(default, dt: T.DataType) -> Column:
     return F.lit(default).cast(dt)
 
@@ -177,28 +201,16 @@ def conform(decoded: FramedDecode, reader: AvroType) -> list[Column]:
     return out
 
 
-def by_name(decoded: FramedDecode, types: dict[str, T.DataType] | None = None) -> list[Column]:
-    """Fields by name across all writers, without conforming: a field a
-    writer lacks is null for its messages. ``types`` overrides the Spark type
-    (for instance a wider integer that holds every writer's values)."""
-    names: list[str] = []
-    for _, w in sorted(decoded.writers.items()):
-        for f in w.fields:
-            if f.name not in names:
-                names.append(f.name)
-    types = types or {}
+def by_name(decoded: FramedDecode, fields: dict[str, str]) -> list[Column]:
+    """The named ``fields`` cast to the given Spark types, whatever schema wrote
+    them, without conforming: a field a writer lacks is null for its messages."""
     sid = F.col(decoded.schema_id)
     out = []
-    for name in names:
-        expr = None
+    for name, spark_type_name in fields.items():
+        expr = F.when(F.lit(False), F.lit(None).cast(spark_type_name))
         for wid, w in sorted(decoded.writers.items()):
-            wf = w.field(name)
-            if wf is None:
-                continue
-            piece = F.col(decoded.records[wid]).getField(name)
-            if name in types:
-                piece = piece.cast(types[name])
-            expr = F.when(sid == wid, piece) if expr is None else expr.when(sid == wid, piece)
+            if w.field(name) is not None:
+                expr = expr.when(sid == wid, F.col(decoded.records[wid]).getField(name).try_cast(spark_type_name))
         out.append(expr.alias(name))
     return out
 

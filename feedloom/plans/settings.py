@@ -45,7 +45,8 @@ CAPTURE_TOPIC = CAPTURE_PREFIX + STAFF_TABLE
 # producer writes (subject feed-avro-value, version 1).
 POST_WRITER_SCHEMA_ID = 1
 
-STAFF_COLUMNS = ["id", "name", "email", "department", "modified"]
+STAFF_TYPES = {"id": "bigint", "name": "string", "email": "string", "department": "string", "modified": "timestamp"}
+STAFF_COLUMNS = list(STAFF_TYPES)
 STAFF_RULES = TableRules(
     key="id",
     max_lengths={"name": 100, "email": 200, "department": 200},

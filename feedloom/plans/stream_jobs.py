@@ -1,10 +1,11 @@
 """Streaming jobs: the feed pipelines and table capture, end to end.
 
 Each job keeps its state (checkpoints, marks, topic tables, quarantines and
-output tables) in a fresh folder under the session's shared checkpoint
-folder, runs its streams until the input available now is processed (or,
-for table polling, until a poll finds nothing new), and returns the content
-of its output table.
+output tables) in the folder ``state``. Called again with the same folder, it
+continues where it stopped; without one, it starts anew in a fresh folder under
+the session's shared checkpoint folder. A job runs its streams until the input
+available now is processed (or, for table polling, until a poll finds nothing
+new), and returns the content of its output table.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from feedloom.streaming.publish import FeedTopic, publish_feed, read_messages
 from feedloom.sinks.tables import save_table
 from feedloom.sinks.text import stream_lines
 from feedloom.streaming.mirror import maintain_mirror
-from feedloom.streaming.runner import read_sink, run_available, stream_sink, write_batch
+from feedloom.streaming.runner import exists, read_sink, run_available, stream_sink, write_batch
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs
 # whose final content has a plain relational form.
@@ -78,27 +79,27 @@ def avro_topic(spark: SparkSession, tables_dir: str, run: str, terms: list[str]
 # --- feed to topics ---------------------------------------------------------------------
 
 
-def json_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def json_feed_to_topic(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Landed feed lines mentioning a tracked term, published as JSON of the
     nine post fields; refused lines are quarantined with their reason."""
-    run = new_run_dir(spark, "json_feed_to_topic")
+    run = state or new_run_dir(spark, "json_feed_to_topic")
     t = json_topic(run)
     publish_feed(spark, _feed_path(tables_dir), [t], f"{run}/checkpoints/publish")
     return read_messages(spark, t).select("key", "value")
 
 
-def avro_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avro_feed_to_topic(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Landed feed lines mentioning a tracked term and fitting the registered
     post schema, published as registry-framed Avro."""
-    run = new_run_dir(spark, "avro_feed_to_topic")
+    run = state or new_run_dir(spark, "avro_feed_to_topic")
     t = avro_topic(spark, tables_dir, run)
     publish_feed(spark, _feed_path(tables_dir), [t], f"{run}/checkpoints/publish")
     return read_messages(spark, t).select("key", "value")
 
 
-def feed_fanout_json_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_fanout_json_avro(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """One read of the feed publishing to both the JSON and the Avro topic."""
-    run = new_run_dir(spark, "feed_fanout_json_avro")
+    run = state or new_run_dir(spark, "feed_fanout_json_avro")
     topics = [json_topic(run), avro_topic(spark, tables_dir, run)]
     publish_feed(spark, _feed_path(tables_dir), topics, f"{run}/checkpoints/publish")
     out = None
@@ -111,10 +112,11 @@ def feed_fanout_json_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- topics to tables --------------------------------------------------------------------
 
 
-def read_topics_by_pattern(spark: SparkSession, tables_dir: str, pattern: str = "^feed-") -> DataFrame:
+def read_topics_by_pattern(spark: SparkSession, tables_dir: str, pattern: str = "^feed-",
+                           state: str | None = None) -> DataFrame:
     """Envelopes of every topic matching ``pattern``, subscribed as a stream
     from the beginning and kept in a checkpointed file sink."""
-    run = new_run_dir(spark, "read_topics_by_pattern")
+    run = state or new_run_dir(spark, "read_topics_by_pattern")
     stream = stream_topics(spark, _topic_log(tables_dir), pattern=pattern)
     out = f"{run}/tables/envelopes"
     run_available(stream.writeStream.format("parquet").option("path", out)
@@ -122,9 +124,10 @@ def read_topics_by_pattern(spark: SparkSession, tables_dir: str, pattern: str =
     return spark.read.schema(ENVELOPE).parquet(out)
 
 
-def json_topic_to_table(spark: SparkSession, tables_dir: str, console: bool = True) -> DataFrame:
+def json_topic_to_table(spark: SparkSession, tables_dir: str, console: bool = True,
+                        state: str | None = None) -> DataFrame:
     """The JSON topic as a stream of typed post rows plus the key."""
-    run = new_run_dir(spark, "json_topic_to_table")
+    run = state or new_run_dir(spark, "json_topic_to_table")
     msgs = stream_topics(spark, _topic_log(tables_dir), topics=[S.JSON_TOPIC])
     return CS.json_topic_to_table(spark, msgs, S.POST_SCHEMA, f"{run}/tables/posts",
                                   f"{run}/checkpoints/consume", console)
@@ -139,16 +142,18 @@ def _avro_consume(spark: SparkSession, tables_dir: str, msgs: DataFrame, run: st
                                   f"{run}/checkpoints/consume", console)
 
 
-def avro_topic_to_table(spark: SparkSession, tables_dir: str, console: bool = True) -> DataFrame:
+def avro_topic_to_table(spark: SparkSession, tables_dir: str, console: bool = True,
+                        state: str | None = None) -> DataFrame:
     """The Avro topic as a stream of rows under the latest registered schema."""
-    run = new_run_dir(spark, "avro_topic_to_table")
+    run = state or new_run_dir(spark, "avro_topic_to_table")
     msgs = stream_topics(spark, _topic_log(tables_dir), topics=[S.AVRO_TOPIC])
     return _avro_consume(spark, tables_dir, msgs, run, console)
 
 
-def json_feed_to_table(spark: SparkSession, tables_dir: str, console: bool = False) -> DataFrame:
+def json_feed_to_table(spark: SparkSession, tables_dir: str, console: bool = False,
+                       state: str | None = None) -> DataFrame:
     """Feed lines through the JSON topic to typed rows: both streaming jobs."""
-    run = new_run_dir(spark, "json_feed_to_table")
+    run = state or new_run_dir(spark, "json_feed_to_table")
     t = json_topic(run)
     publish_feed(spark, _feed_path(tables_dir), [t], f"{run}/checkpoints/publish")
     msgs = stream_sink(spark, t.folder, ENVELOPE)
@@ -156,9 +161,10 @@ def json_feed_to_table(spark: SparkSession, tables_dir: str, console: bool = Fal
                                   f"{run}/checkpoints/consume", console)
 
 
-def avro_feed_to_table(spark: SparkSession, tables_dir: str, console: bool = False) -> DataFrame:
+def avro_feed_to_table(spark: SparkSession, tables_dir: str, console: bool = False,
+                       state: str | None = None) -> DataFrame:
     """Feed lines through the Avro topic to rows of the latest schema."""
-    run = new_run_dir(spark, "avro_feed_to_table")
+    run = state or new_run_dir(spark, "avro_feed_to_table")
     t = avro_topic(spark, tables_dir, run)
     publish_feed(spark, _feed_path(tables_dir), [t], f"{run}/checkpoints/publish")
     msgs = stream_sink(spark, t.folder, ENVELOPE)
@@ -172,9 +178,10 @@ def _staff_source(tables_dir: str) -> TableSource:
     return TableSource.parquet(tables_dir, S.STAFF_TABLE)
 
 
-def poll_table_stream(spark: SparkSession, tables_dir: str, interval: str = "1 second") -> DataFrame:
+def poll_table_stream(spark: SparkSession, tables_dir: str, interval: str = "1 second",
+                      state: str | None = None) -> DataFrame:
     """Every staff row, each once, from polls of the table every second."""
-    run = new_run_dir(spark, "poll_table_stream")
+    run = state or new_run_dir(spark, "poll_table_stream")
     rows = f"{run}/tables/rows"
     tables = {S.STAFF_TABLE: CP.Captured(_staff_source(tables_dir), "id", 0, CP.rows_sink(rows))}
     CP.poll_tables(spark, tables, f"{run}/marks", f"{run}/checkpoints/poll", interval)
@@ -182,11 +189,11 @@ def poll_table_stream(spark: SparkSession, tables_dir: str, interval: str = "1 s
 
 
 def resume_capture(spark: SparkSession, tables_dir: str, interval: str = "1 second", polls_before_stop: int = 1,
-                   polls_to_finish: int = 4) -> DataFrame:
+                   polls_to_finish: int = 4, state: str | None = None) -> DataFrame:
     """Capture from the last captured id, stop after ``polls_before_stop``
     polls, restart from the stored progress and finish; the union of the
     rows both runs emitted."""
-    run = new_run_dir(spark, "resume_capture")
+    run = state or new_run_dir(spark, "resume_capture")
     source = _staff_source(tables_dir)
     start = TJ.capture_mark(spark, tables_dir)
     top = source.max_value(spark, "id") or start
@@ -235,18 +242,20 @@ def _capture_staff(spark: SparkSession, tables_dir: str, run: str, source: Table
     return topic_folder
 
 
-def table_capture_to_topic(spark: SparkSession, tables_dir: str, interval: str = "1 second") -> DataFrame:
+def table_capture_to_topic(spark: SparkSession, tables_dir: str, interval: str = "1 second",
+                           state: str | None = None) -> DataFrame:
     """Staff rows above the last captured id, published as Avro messages of
     the capture topic by a table poll."""
-    run = new_run_dir(spark, "table_capture_to_topic")
+    run = state or new_run_dir(spark, "table_capture_to_topic")
     folder = _capture_staff(spark, tables_dir, run, _staff_source(tables_dir), interval)
     return read_sink(spark, folder, ENVELOPE).select("topic", "key", "value")
 
 
-def capture_tables_incremental(spark: SparkSession, tables_dir: str, interval: str = "1 second") -> DataFrame:
+def capture_tables_incremental(spark: SparkSession, tables_dir: str, interval: str = "1 second",
+                               state: str | None = None) -> DataFrame:
     """Several tables captured at once, each by its own increasing column
     and its own stored mark, each into the topic prefix + table name."""
-    run = new_run_dir(spark, "capture_tables_incremental")
+    run = state or new_run_dir(spark, "capture_tables_incremental")
     names = [S.STAFF_TABLE, S.INSERTS_TABLE]
     frames = {t: read_table(spark, tables_dir, t) for t in names}
     schemas = {S.CAPTURE_PREFIX + t: TJ.derived_schema(df, t) for t, df in frames.items()}
@@ -267,14 +276,17 @@ def capture_tables_incremental(spark: SparkSession, tables_dir: str, interval: s
     return out
 
 
-def load_and_capture(spark: SparkSession, tables_dir: str, interval: str = "1 second") -> DataFrame:
+def load_and_capture(spark: SparkSession, tables_dir: str, interval: str = "1 second",
+                     state: str | None = None) -> DataFrame:
     """Append the accepted submitted rows to the staff table, then capture
-    the rows above the captured mark into the capture topic."""
-    run = new_run_dir(spark, "load_and_capture")
-    result = TJ.load(spark, tables_dir)
+    the rows above the captured mark into the capture topic. The rows are
+    loaded once: a later call with the same ``state`` only captures."""
+    run = state or new_run_dir(spark, "load_and_capture")
     appended = f"{run}/tables/staff_appended"
-    save_table(result.accepted, TableSource(S.STAFF_TABLE, path=appended), "append")
-    save_table(result.refused, TableSource("refused", path=f"{run}/refused/{S.STAFF_TABLE}"), "append")
+    if not exists(spark, f"{appended}/_SUCCESS"):
+        result = TJ.load(spark, tables_dir)
+        save_table(result.refused, TableSource("refused", path=f"{run}/refused/{S.STAFF_TABLE}"), "append")
+        save_table(result.accepted, TableSource(S.STAFF_TABLE, path=appended), "append")
     source = _staff_source(tables_dir).with_appended(appended)
     rows = f"{run}/tables/captured_rows"
     _capture_staff(spark, tables_dir, run, source, interval, rows_folder=rows)
@@ -300,10 +312,10 @@ def publish_json_topic(spark: SparkSession, tables_dir: str, topic: str = "staff
     return spark.read.schema(ENVELOPE).parquet(folder).select(*ENVELOPE_COLUMNS)
 
 
-def mirror_captured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mirror_captured_table(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """A mirror of the captured table kept by merging the capture topic's
     messages by id, as a stream; redeliveries and replays change nothing."""
-    run = new_run_dir(spark, "mirror_captured_table")
+    run = state or new_run_dir(spark, "mirror_captured_table")
     msgs = stream_topics(spark, _topic_log(tables_dir), topics=[S.CAPTURE_TOPIC])
     rows = _decoded_stream(spark, tables_dir, msgs)
     return maintain_mirror(spark, rows, "id", ["offset", "partition"], S.STAFF_COLUMNS,
@@ -320,23 +332,23 @@ def _text_lines(decoded_rows: DataFrame) -> DataFrame:
 def _decoded_stream(spark: SparkSession, tables_dir: str, msgs: DataFrame) -> DataFrame:
     """Decodable capture messages as table rows with their position."""
     writers = writer_schemas(spark, tables_dir, RG.value_subject(S.CAPTURE_TOPIC))
-    d = R.decode_framed(msgs, "value", writers)
-    ok = F.col(d.fault).isNull() & F.col("value").isNotNull()
-    return d.df.where(ok).select("partition", "offset", *R.by_name(d))
+    d = R.decode_framed(msgs, "value", writers, ["partition", "offset"])
+    return R.decoded_rows(d).select("partition", "offset", *R.by_name(d, S.STAFF_TYPES))
 
 
-def capture_topic_to_text_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capture_topic_to_text_file(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The capture topic decoded as a stream and written as text lines."""
-    run = new_run_dir(spark, "capture_topic_to_text_file")
+    run = state or new_run_dir(spark, "capture_topic_to_text_file")
     msgs = stream_topics(spark, _topic_log(tables_dir), topics=[S.CAPTURE_TOPIC])
     lines = _text_lines(_decoded_stream(spark, tables_dir, msgs))
     return stream_lines(spark, lines, f"{run}/text", f"{run}/checkpoints/text")
 
 
-def table_to_text_file(spark: SparkSession, tables_dir: str, interval: str = "1 second") -> DataFrame:
+def table_to_text_file(spark: SparkSession, tables_dir: str, interval: str = "1 second",
+                       state: str | None = None) -> DataFrame:
     """Capture new staff rows into the capture topic, then write the whole
     topic (earlier messages and new ones) as text lines."""
-    run = new_run_dir(spark, "table_to_text_file")
+    run = state or new_run_dir(spark, "table_to_text_file")
     folder = _capture_staff(spark, tables_dir, run, _staff_source(tables_dir), interval)
     earlier = stream_topics(spark, _topic_log(tables_dir), topics=[S.CAPTURE_TOPIC])
     new = stream_sink(spark, folder, ENVELOPE)

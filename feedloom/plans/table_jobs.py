@@ -236,7 +236,7 @@ def capture_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_mark(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE_TOPIC) -> int:
     """The highest id among decodable messages of a capture topic (0 if none)."""
-    row = decoded_capture(spark, tables_dir, topic).agg(F.max("id")).first()
+    row = decoded_capture(spark, tables_dir, topic, {"id": "bigint"}).agg(F.max("id")).first()
     return row[0] or 0
 
 

@@ -1,7 +1,8 @@
 """Batch jobs over topic tables: replay, inspection, decoding and rejects.
 
-Decoding jobs fetch the writer schemas of a topic's subject from the
-registry table when the plan is built (a few rows), then decode every
+Decoding jobs fetch the writer schemas from the registry table when the plan
+is built (those of the topic's subject where rows of one kind are wanted, else
+all, since a header may name any registered id), then decode every
 message in one pass over the topic (see ``operators.records``).
 """
 
@@ -9,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedloom.functions import json_doc as J
 from feedloom.functions.avro_schema import spark_type
@@ -80,6 +80,12 @@ def writer_schemas(spark: SparkSession, tables_dir: str, subject: str):
     return {i: s.avro for i, s in RG.subject_schemas(_registry(spark, tables_dir), subject).items()}
 
 
+def registered_writers(spark: SparkSession, tables_dir: str):
+    """Every registered record schema that can be decoded."""
+    schemas = {i: s.avro for i, s in RG.all_schemas(_registry(spark, tables_dir)).items()}
+    return {i: t for i, t in schemas.items() if R.decodable(t)}
+
+
 # --- envelopes ------------------------------------------------------------------------
 
 
@@ -118,8 +124,7 @@ def json_decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON topic parsed against the nine-field post schema, one row per
     message; bad messages become rows of nulls."""
     msgs = _topics(spark, tables_dir, topics=[S.JSON_TOPIC])
-    parsed = msgs.select("partition", "offset", R.decode_json(F.col("value"), S.POST_SCHEMA).alias("r"))
-    return parsed.select("partition", "offset", "r.*")
+    return R.decode_json(msgs, "value", S.POST_SCHEMA, ["partition", "offset"])
 
 
 def json_quarantine_reason(value, doc) -> "F.Column":
@@ -170,24 +175,22 @@ def convert_json_topic_to_avro(spark: SparkSession, tables_dir: str) -> DataFram
 # --- Avro topics ----------------------------------------------------------------------
 
 
-def _decode_topic(spark, tables_dir, topic, key: bool = False, tag: str = "av"):
-    subject = RG.key_subject(topic) if key else RG.value_subject(topic)
-    writers = writer_schemas(spark, tables_dir, subject)
-    msgs = _topics(spark, tables_dir, topics=[topic])
-    return R.decode_framed(msgs, "key" if key else "value", writers, tag=tag)
+POSITION = ["partition", "offset"]
+
+
+def _decode_topic(spark, tables_dir, topic):
+    """Values of a topic, decoded with the schemas of its value subject."""
+    writers = writer_schemas(spark, tables_dir, RG.value_subject(topic))
+    return R.decode_framed(_topics(spark, tables_dir, topics=[topic]), "value", writers, POSITION)
 
 
 def avro_decode_records(spark: SparkSession, tables_dir: str, topic: str = S.AVRO_TOPIC) -> DataFrame:
     """Framed Avro values decoded each with the schema its header names,
     fields by name without conforming versions; refused messages give no row."""
-    d = _decode_topic(spark, tables_dir, topic)
-    fields = R.by_name(d, types={"retweet_count": T.LongType()})
-    out = d.df.where(F.col(d.fault).isNull()).select(
-        "partition", "offset", F.col(d.schema_id).alias("schema_id"), *fields
-    )
-    if "source" not in out.columns:
-        out = out.withColumn("source", F.lit(None).cast("string"))
-    return out
+    msgs = _topics(spark, tables_dir, topics=[topic])
+    d = R.decode_framed(msgs, "value", registered_writers(spark, tables_dir), POSITION)
+    fields = R.by_name(d, dict(S.POST_FIELDS) | {"retweet_count": "bigint", "source": "string"})
+    return d.df.where(F.col(d.fault).isNull()).select(*POSITION, F.col(d.schema_id).alias("schema_id"), *fields)
 
 
 def avro_read_latest_schema(spark: SparkSession, tables_dir: str, topic: str = S.AVRO_TOPIC) -> DataFrame:
@@ -203,15 +206,8 @@ def avro_read_latest_schema(spark: SparkSession, tables_dir: str, topic: str = S
 def avro_decode_rejects(spark: SparkSession, tables_dir: str,
                         topics: tuple[str, ...] = (S.AVRO_TOPIC, S.CAPTURE_TOPIC)) -> DataFrame:
     """Messages of the Avro topics that cannot be decoded, with the reason."""
-    reg = _registry(spark, tables_dir)
-    allowed: dict[str, list[int]] = {}
-    writers = {}
-    for t in topics:
-        found = RG.subject_schemas(reg, RG.value_subject(t))
-        allowed[t] = list(found)
-        writers.update({i: s.avro for i, s in found.items()})
     msgs = _topics(spark, tables_dir, topics=list(topics))
-    d = R.decode_framed(msgs, "value", writers, allowed_by_topic=allowed)
+    d = R.decode_framed(msgs, "value", registered_writers(spark, tables_dir), ["topic", *POSITION])
     return d.df.where(F.col(d.fault).isNotNull()).select("topic", "partition", "offset", F.col(d.fault).alias("reason"))
 
 
@@ -220,13 +216,8 @@ def avro_decode_keys(spark: SparkSession, tables_dir: str, topic: str = S.AVRO_T
     not a well-framed record under a registered key schema."""
     writers = writer_schemas(spark, tables_dir, RG.key_subject(topic))
     msgs = _topics(spark, tables_dir, topics=[topic]).where(F.col("key").isNotNull())
-    d = R.decode_framed(msgs, "key", writers, tag="k")
-    name = None
-    for wid in sorted(d.records):
-        piece = F.col(d.records[wid]).getField("name") if d.writers[wid].field("name") else F.lit(None)
-        name = F.when(F.col(d.schema_id) == wid, piece) if name is None else name.when(F.col(d.schema_id) == wid, piece)
-    name = F.when(F.col(d.fault).isNull(), name)
-    return d.df.select("partition", "offset", name.cast("string").alias("name"))
+    d = R.decode_framed(msgs, "key", writers, POSITION)
+    return d.df.select(*POSITION, *R.by_name(d, {"name": "string"}))
 
 
 def _line(d: R.FramedDecode) -> "F.Column":
@@ -237,28 +228,25 @@ def _line(d: R.FramedDecode) -> "F.Column":
 def avro_topic_to_json(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE_TOPIC) -> DataFrame:
     """Each decodable message as its key text, a tab, and the record in
     Avro's JSON encoding, as a console consumer prints them."""
-    d = _decode_topic(spark, tables_dir, topic)
-    ok = F.col(d.fault).isNull() & F.col("value").isNotNull()
-    return d.df.where(ok).select("partition", "offset", _line(d).alias("line"))
+    msgs = _topics(spark, tables_dir, topics=[topic])
+    d = R.decode_framed(msgs, "value", registered_writers(spark, tables_dir), [*POSITION, "key"])
+    return R.decoded_rows(d).select(*POSITION, _line(d).alias("line"))
 
 
 def inspect_capture_topic(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE_TOPIC, n: int = 10) -> DataFrame:
     """Replay a topic, render its first ``n`` messages, keep those whose key
     is null (the limit applies before the key filter)."""
-    writers = writer_schemas(spark, tables_dir, RG.value_subject(topic))
     head = TP.first_n(_topics(spark, tables_dir, topics=[topic]), n)
-    d = R.decode_framed(head, "value", writers)
-    ok = F.col(d.fault).isNull() & F.col("value").isNotNull() & F.col("key").isNull()
-    return d.df.where(ok).select("partition", "offset", _line(d).alias("line"))
+    d = R.decode_framed(head, "value", registered_writers(spark, tables_dir), [*POSITION, "key"])
+    return R.decoded_rows(d).where(F.col("key").isNull()).select(*POSITION, _line(d).alias("line"))
 
 
-def decoded_capture(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE_TOPIC) -> DataFrame:
+def decoded_capture(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE_TOPIC,
+                    columns: dict[str, str] = S.STAFF_TYPES) -> DataFrame:
     """Decodable messages of a capture topic as typed table rows with their
-    position (partition, offset, then the table's columns)."""
+    position (partition, offset, then the table's ``columns``)."""
     d = _decode_topic(spark, tables_dir, topic)
-    fields = R.by_name(d)
-    ok = F.col(d.fault).isNull() & F.col("value").isNotNull()
-    return d.df.where(ok).select("partition", "offset", *fields)
+    return R.decoded_rows(d).select(*POSITION, *R.by_name(d, columns))
 
 
 def capture_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The schema registry as a table: ``(schema_id, subject, version, schema_json, registered_at)``.
 
 Subjects follow the topic-name strategy: ``<topic>-value`` and ``<topic>-key``.
-Lookups return only the few schemas a job names (by id or subject), so the
-amount of metadata brought to the driver to build a plan is bounded by the
-number of schema versions in use, never by message volume.
+Lookups bring schemas to the driver to build a plan: at most the registry,
+whose size follows the number of schema versions, never message volume.
 """
 
 from __future__ import annotations
@@ -15,10 +14,6 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.avro_schema import AvroType, parse_schema
 
-# A job decodes with at most this many writer schemas; more points at a
-# misconfigured subject rather than at real schema evolution.
-MAX_SCHEMAS_PER_JOB = 256
-
 
 @dataclass(frozen=True)
 class RegisteredSchema:
@@ -58,9 +53,7 @@ def latest_per_subject(registry: DataFrame) -> DataFrame:
 
 
 def _collect(df: DataFrame) -> list[RegisteredSchema]:
-    rows = df.select("schema_id", "subject", "version", "schema_json").limit(MAX_SCHEMAS_PER_JOB + 1).collect()
-    if len(rows) > MAX_SCHEMAS_PER_JOB:
-        raise ValueError(f"more than {MAX_SCHEMAS_PER_JOB} schemas selected for one job")
+    rows = df.select("schema_id", "subject", "version", "schema_json").collect()
     return [RegisteredSchema(r.schema_id, r.subject, r.version, r.schema_json) for r in rows]
 
 
@@ -73,6 +66,11 @@ def subject_schemas(registry: DataFrame, subject: str) -> dict[int, RegisteredSc
     return {s.schema_id: s for s in _collect(registry.where(F.col("subject") == subject))}
 
 
+def all_schemas(registry: DataFrame) -> dict[int, RegisteredSchema]:
+    """Every registered schema by id: a header may name any of them."""
+    return {s.schema_id: s for s in _collect(registry)}
+
+
 def latest_schema(registry: DataFrame, subject: str) -> RegisteredSchema:
     found = _collect(latest_per_subject(registry.where(F.col("subject") == subject)))
     if not found:

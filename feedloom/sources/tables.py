@@ -52,6 +52,16 @@ class TableSource:
             reader = reader.option(k, v)
         return reader
 
+    def _extreme(self, spark: SparkSession, function: str, column: str) -> int | None:
+        row = self._jdbc_reader(spark).option("query", self.extreme_query(spark, function, column)).load().first()
+        return None if row is None or row["m"] is None else int(row["m"])
+
+    def extreme_query(self, spark: SparkSession, function: str, column: str) -> str:
+        """SQL for the lowest or highest value of ``column``, quoted as the
+        database of this url quotes names (MySQL takes ``"id"`` for a text)."""
+        dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return f"SELECT {function}({dialect.quoteIdentifier(column)}) AS m FROM {self.name}"
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.is_jdbc:
             return self._jdbc_reader(spark).option("dbtable", self.name).load()
@@ -71,18 +81,14 @@ class TableSource:
         Parquet answers from footer statistics when aggregate pushdown is on.
         """
         if self.is_jdbc:
-            q = f'SELECT MAX("{column}") AS m FROM {self.name}'
-            row = self._jdbc_reader(spark).option("query", q).load().first()
-        else:
-            row = self.read(spark).agg(F.max(column).alias("m")).first()
+            return self._extreme(spark, "MAX", column)
+        row = self.read(spark).agg(F.max(column).alias("m")).first()
         return None if row is None or row["m"] is None else int(row["m"])
 
     def min_value(self, spark: SparkSession, column: str) -> int | None:
         if self.is_jdbc:
-            q = f'SELECT MIN("{column}") AS m FROM {self.name}'
-            row = self._jdbc_reader(spark).option("query", q).load().first()
-        else:
-            row = self.read(spark).agg(F.min(column).alias("m")).first()
+            return self._extreme(spark, "MIN", column)
+        row = self.read(spark).agg(F.min(column).alias("m")).first()
         return None if row is None or row["m"] is None else int(row["m"])
 
     def read_range(
