@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions.avro_schema import AvroType, SchemaError
 
@@ -69,6 +70,13 @@ def _timestamp_number(c: Column, logical: str) -> Column:
     return F.unix_micros(c)
 
 
+def _whole_number(c: Column, name: str) -> Column:
+    """A decimal as a long; one that is not a 64-bit integer fails the job."""
+    fits = c.between(F.lit(-(2**63)), F.lit(2**63 - 1)) & (c == F.floor(c))
+    return F.when(c.isNull() | fits, c.try_cast("bigint")).otherwise(
+        F.raise_error(F.lit(f"{name}: value outside the Avro long range")))
+
+
 def encode_into(df: DataFrame, t: AvroType, out: str, schema_id: int | None = None,
                 fields: dict[str, Column] | None = None, tag: str = "enc") -> DataFrame:
     """Adds column ``out``: the Avro body (framed when ``schema_id`` is
@@ -138,6 +146,8 @@ def encode_into(df: DataFrame, t: AvroType, out: str, schema_id: int | None = No
 
     for f in t.fields:
         src = fields.get(f.name, F.col(f"`{f.name}`"))
+        if f.name not in fields and isinstance(df.schema[f.name].dataType, T.DecimalType):
+            src = _whole_number(src, f.name)
         pieces += plan(src, f.type, f.name)
     staged = df.withColumns(prep).withColumns({n: zigzag(F.octet_length(F.col(b))) for n, b in lengths.items()})
     nums = [p[1] for p in _walk(pieces) if p[0] == "num"]

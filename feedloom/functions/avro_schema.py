@@ -174,8 +174,8 @@ def spark_schema(t: AvroType) -> T.StructType:
 
 
 def _avro_json_for(dt: T.DataType) -> object:
-    if isinstance(dt, T.LongType):
-        return "long"
+    if isinstance(dt, T.LongType) or (isinstance(dt, T.DecimalType) and dt.scale == 0):
+        return "long"  # unsigned 64-bit keys arrive as decimal(20,0)
     if isinstance(dt, (T.IntegerType, T.ShortType, T.ByteType)):
         return "int"
     if isinstance(dt, T.StringType):

@@ -15,11 +15,12 @@ from feedloom.operators import records as R
 from feedloom.operators import registry as REG
 from feedloom.operators import tables as TB
 from feedloom.plans import settings as S
-from feedloom.plans.topic_jobs import decoded_capture
+from feedloom.plans.topic_jobs import decoded_capture, registered_writers
 from feedloom.session import new_run_dir
 from feedloom.sinks.tables import save_table
 from feedloom.sources import registry as RG
-from feedloom.sources.tables import TableSource, read_table, snapshot
+from feedloom.sources.tables import TableSource, read_table, snapshot, table_path
+from feedloom.sources.topics import read_topics
 
 # Columns each table promises are never null, as NOT NULL constraints in the
 # database would declare them (Parquet files carry every column as nullable).
@@ -240,6 +241,26 @@ def capture_mark(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE_TO
     return row[0] or 0
 
 
+def capture_topic_lag(spark: SparkSession, tables_dir: str, tables: dict[str, str] = INCREASING) -> DataFrame:
+    """How far each capture topic is behind its table: the highest captured
+    value of the table's increasing column, the highest in the table, and the
+    number of rows above the captured one."""
+    writers = registered_writers(spark, tables_dir)
+    out = None
+    for table, column in tables.items():
+        topic = S.CAPTURE_PREFIX + table
+        messages = read_topics(spark, table_path(tables_dir, S.TOPIC_TABLE), topics=[topic])
+        decoded = R.decode_framed(messages, "value", writers, [])
+        mark = R.decoded_rows(decoded).select(*R.by_name(decoded, {column: "bigint"})).agg(F.max(column)).first()[0]
+        waits = F.lit(True) if mark is None else F.col(column) > mark
+        row = read_table(spark, tables_dir, table).agg(
+            F.lit(topic).alias("topic"), F.lit(mark).cast("bigint").alias("captured_id"),
+            F.max(column).alias("table_id"), F.count_if(waits).alias("waiting"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def capture_messages(rows: DataFrame, schema: dict, schema_id: int, topic: str) -> DataFrame:
     """Rows as messages ``(topic, key, value)`` framed under ``schema_id``."""
     avro = parse_schema(schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions import json_doc as J
 from feedloom.functions.avro_schema import spark_type
@@ -249,6 +250,29 @@ def decoded_capture(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE
     return R.decoded_rows(d).select(*POSITION, *R.by_name(d, columns))
 
 
+def posts_from_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of the JSON and the Avro topic in one table: per id the fields of
+    its newest message, the number of messages, and the first and last time."""
+    place = ["timestamp", "topic", *POSITION]
+    wide = T.StructType([T.StructField(f.name, T.LongType() if f.name == "retweet_count" else f.dataType)
+                         for f in S.POST_SCHEMA])
+    texts = _topics(spark, tables_dir, topics=[S.JSON_TOPIC]).where(F.is_valid_utf8(F.col("value").cast("string")))
+    from_json = R.decode_json(texts, "value", wide, place).withColumn("source", F.lit("web"))
+    subject = RG.value_subject(S.AVRO_TOPIC)
+    framed = R.decode_framed(_topics(spark, tables_dir, topics=[S.AVRO_TOPIC]), "value",
+                             writer_schemas(spark, tables_dir, subject), place)
+    reader = RG.latest_schema(_registry(spark, tables_dir), subject).avro
+    from_avro = R.decoded_rows(framed).select(*place, *R.conform(framed, reader))
+    names = [*S.POST_NAMES, "source"]
+    posts = from_json.unionByName(from_avro.select(*place, *names)).where(F.col("id").isNotNull())
+    newest = posts.groupBy("id").agg(
+        F.max_by(F.struct(*[n for n in names if n != "id"]), F.struct(*place)).alias("post"),
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+    )
+    return newest.select("id", "post.*", "messages", "first_time", "last_time")
+
+
 def capture_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The capture topic decoded into typed staff rows, one per message."""
     return decoded_capture(spark, tables_dir).select("partition", "offset", *S.STAFF_COLUMNS)

@@ -27,7 +27,7 @@ def _subject(registry, subject):
 
 
 def test_avro_decode_records(spark, tables_dir, topic, registry):
-    schemas = _subject(registry, "feed-avro-value")
+    schemas = {i: s for i, (_, _, s) in registry.items()}
     got = {(r.partition, r.offset): r for r in TJ.avro_decode_records(spark, tables_dir).collect()}
     want = {}
     for m in topic:
@@ -64,7 +64,7 @@ def test_avro_read_latest_schema_fills_defaults(spark, tables_dir, topic, regist
 
 
 def test_avro_decode_rejects(spark, tables_dir, topic, registry):
-    per_topic = {t: _subject(registry, f"{t}-value") for t in ("feed-avro", "capture-staff")}
+    per_topic = dict.fromkeys(("feed-avro", "capture-staff"), {i: s for i, (_, _, s) in registry.items()})
     got = {(r.topic, r.partition, r.offset): r.reason for r in TJ.avro_decode_rejects(spark, tables_dir).collect()}
     want = {}
     for m in topic:
@@ -122,13 +122,54 @@ def test_json_decode_records_keeps_bad_messages(spark, tables_dir, topic):
         assert r.id == (doc.get("id") if BF.is_int(doc.get("id"), 64) else None)
         assert r.retweet_count == (doc.get("retweet_count") if BF.is_int(doc.get("retweet_count"), 32) else None)
         assert r.favorited == (doc.get("favorited") if isinstance(doc.get("favorited"), bool) else None)
-        assert r.text == (doc.get("text") if isinstance(doc.get("text"), str) else r.text)
-
-
-def test_inspect_capture_topic_limits_before_filtering(spark, tables_dir, topic):
+        if isinstance(doc.get("text"), str) or doc.get("text") is None:
+            assert r.text == doc.get("text")
+
+
+def test_json_decoding_keeps_json_types(spark):
+    from feedloom.operators.records import decode_json
+    from feedloom.plans import settings as S
+
+    # Made-up messages: what each gives for (id, text, favorited).
+    cases = {
+        '{"id": 1, "text": "a", "favorited": true} ': (1, "a", True),
+        '{"id": 1} junk': (None, None, None),
+        "{'id': 1}": (None, None, None),
+        '[{"id": 1}]': (None, None, None),
+        '{"id": "1", "text": {"a": 1}, "favorited": "true"}': (None, None, None),
+        '{"id": 1.5, "text": true, "favorited": 1}': (None, None, None),
+        '{"id": 2, "text": 12.50, "user": {"text": 7}}': (2, "12.50", None),
+        '{"id": 2, "text": 1e3}': (2, "1e3", None),
+        '{"id": 2, "text": 123456789012345678901234567890123456789012345}':
+            (2, "123456789012345678901234567890123456789012345", None),
+        '{"id": 3, "id": 4, "ID": 5}': (4, None, None),
+        "": (None, None, None),
+        None: (None, None, None),
+    }
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(cases)], "n int, value string")
+    got = {r.n: (r.id, r.text, r.favorited) for r in decode_json(rows, "value", S.POST_SCHEMA, ["n"]).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_values_of_another_subjects_schema_are_decoded(spark, tables_dir, topic, registry, tmp_path):
+    # Made up: a captured staff message that was sent to the posts topic.
+    log = spark.read.parquet(os.path.join(tables_dir, "topic_log.parquet"))
+    message = next(m for m in topic if m.topic == "capture-staff" and BF.framed(m.value, {4: registry[4][2]})[2])
+    sent = spark.createDataFrame([message.asDict() | {"topic": "feed-avro"}], log.schema)
+    sent.write.parquet(str(tmp_path / "topic_log.parquet"))
+    spark.read.parquet(os.path.join(tables_dir, "schema_registry.parquet")).write.parquet(
+        str(tmp_path / "schema_registry.parquet"))
+    record = BF.framed(message.value, {4: registry[4][2]})[2]
+    row = TJ.avro_decode_records(spark, str(tmp_path)).first()
+    assert (row.schema_id, row.id, row.text) == (4, record["id"], None)
+    assert TJ.avro_decode_rejects(spark, str(tmp_path)).count() == 0
+
+
+def test_inspect_capture_topic_limits_before_filtering(spark, tables_dir, topic, registry):
     first = sorted((m for m in topic if m.topic == "capture-staff"), key=lambda m: (m.offset, m.partition))[:10]
     got = {(r.partition, r.offset) for r in TJ.inspect_capture_topic(spark, tables_dir).collect()}
-    assert got <= {(m.partition, m.offset) for m in first if m.key is None}
+    schemas = {i: s for i, (_, _, s) in registry.items()}
+    assert got == {(m.partition, m.offset) for m in first if m.key is None and BF.framed(m.value, schemas)[2]}
 
 
 def _quarantine_reason(value: bytes | None):
