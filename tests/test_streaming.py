@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedloom.plans import stream_jobs as SJ
@@ -227,3 +228,24 @@ def test_avro_consumer_keeps_envelope_columns(spark, tables_dir):
     batch = TP.avro_read_latest_schema(spark, tables_dir)
     assert out.columns[:2] == ["partition", "offset"]
     assert out.exceptAll(batch.select(*out.columns)).count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    SJ.json_topic_to_table, SJ.avro_topic_to_table, SJ.read_topics_by_pattern, SJ.mirror_captured_table,
+    SJ.capture_topic_to_text_file,
+])
+def test_jobs_continue_in_their_state_folder(spark, data_root, tmp_path, job):
+    given = os.path.join(data_root, "sf0.001")
+    log = spark.read.parquet(os.path.join(given, "topic_log.parquet"))
+    spark.read.parquet(os.path.join(given, "schema_registry.parquet")).write.parquet(
+        str(tmp_path / "schema_registry.parquet"))
+    state = new_run_dir(spark, "test_state")
+    early = F.col("timestamp") < "2020-04-01"
+    counts = []
+    for part in (early, ~early):
+        log.where(part).write.mode("append").parquet(str(tmp_path / "topic_log.parquet"))
+        got = job(spark, str(tmp_path), state=state)
+        counts.append(got.count())
+    whole = job(spark, given)
+    assert 0 < counts[0] < counts[1] == whole.count()
+    assert got.exceptAll(whole).count() == 0
