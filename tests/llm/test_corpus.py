@@ -101,6 +101,41 @@ def test_near_duplicates(docs, texts):
     assert got == {i: (len(s), component[i], component[i] == i) for i, s in enumerate(sets)}
 
 
+def test_large_group_of_edited_copies(spark, monkeypatch):
+    """Copies that only another edited copy links with the group are found, across blocks of a bucket."""
+    monkeypatch.setattr(near_dedup, "LEADERS", 1)
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 40)
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    copies = []
+    for _ in range(250):
+        copy = list(base)
+        for place in draw.sample(range(150), draw.randint(2, 9)):
+            copy[place] = draw.choice("abc")
+        copies.append(copy)
+    sets = [{tuple(c[i : i + 3]) for i in range(148)} for c in copies]
+    component = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, shingle_words=3, percent=85).collect()}
+    assert got == dict(enumerate(component))
+
+
+@pytest.mark.parametrize("size", [1, 100, 40_000])
+def test_bitmaps_never_differ_more_than_their_sets(size):
+    draw = np.random.default_rng(size)
+    a = np.unique(draw.integers(0, 2**63, size).astype(np.uint64))
+    b = np.unique(np.r_[a[size // 10 :], draw.integers(0, 2**63, size // 5).astype(np.uint64)])
+    bits = [near_dedup.parity_bits(a), near_dedup.parity_bits(b)]
+    least = min(map(len, bits))
+    differ = np.bitwise_count(near_dedup._folded(bits[0], least) ^ near_dedup._folded(bits[1], least)).sum(dtype=np.int64)
+    assert differ <= len(np.setxor1d(a, b))
+
+
 @pytest.mark.parametrize("block_bytes", [16_000_000, 200])
 def test_benchmark_passages(spark, docs, texts, block_bytes):
     items = [(1, texts[0]), (2, " ".join(texts[31].split()[20:40]).upper().replace("É", "é")), (3, "ab"), (4, None), (None, "ab"), (5, "...")]
