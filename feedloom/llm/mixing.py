@@ -3,7 +3,8 @@
 The tokens of the corpus are counted per combination (cell). Iterative
 proportional fitting rakes those counts to one set of target shares after
 another until all hold at once. What a cell gained or lost is the rate of its
-documents, and a hash of the id decides which of them are drawn.
+documents, scaled so that a given share of all tokens is kept, and a hash of
+the id decides which documents are drawn.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ MARGINS = ("source", "lang", "topic")
 NONE = "(none)"
 # Target shares are the present ones to this power: small groups gain, none is cut off.
 TEMPER = 0.7
+KEPT = 0.5  # share of the corpus's tokens that a sample holds
 TOLERANCE = 0.001
 ROUNDS = 30
 
@@ -68,12 +70,33 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return cells.drop("moved")
 
 
-def sampling_rates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", power: float = TEMPER) -> DataFrame:
+def rate_factor(cells: DataFrame, kept: float) -> float:
+    """The factor on each cell's ``weight / tokens`` at which, with 1 as the largest
+    probability, ``kept`` of all tokens are expected in the sample.
+
+    Cells that reach 1 are kept whole, and the others share what is left. That can
+    lift more cells to 1, so it is repeated until no further one gets there."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    factor, whole = 0.0, -1
+    while True:
+        full = F.col("weight") * F.lit(factor) >= F.col("tokens")
+        n, tokens, weight = cells.agg(
+            F.count_if(full), F.sum(F.when(full, F.col("tokens")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))
+        ).first()
+        if n <= whole or not weight:
+            return factor
+        factor, whole = max(factor, (kept * total - tokens) / weight), n
+
+
+def sampling_rates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", power: float = TEMPER, kept: float = KEPT
+) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens`` (words), ``probability`` and
     whether it is ``sampled``.
 
-    Probabilities are in proportion to what raking gave the document's cell;
-    the largest is 1, so no document is drawn twice and none has to be cut off.
+    The sample is expected to hold ``kept`` (0 to 1) of all tokens. Probabilities are
+    in proportion to what raking gave the document's cell, up to 1: a cell too small
+    for its target is kept whole, and ``achieved_shares`` tells how near the targets are.
     A null source or language is a value of its own. Documents without words
     carry no tokens and are never sampled. Rows with equal ids are drawn together.
     """
@@ -85,9 +108,9 @@ def sampling_rates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     cells = stored(described.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixing")
     raked = rake(cells, tempered_targets(cells, power=power))
-    rates = raked.select(*MARGINS, (F.col("weight") / F.col("tokens")).alias("rate"))
-    most = rates.agg(F.max("rate")).first()[0] or 1.0
-    chance = F.when(F.col("tokens") > 0, F.coalesce(F.col("rate") / F.lit(most), F.lit(0.0))).otherwise(0.0)
+    rate = F.least(F.lit(1.0), F.lit(rate_factor(raked, kept)) * F.col("weight") / F.col("tokens"))
+    rates = raked.select(*MARGINS, rate.alias("rate"))
+    chance = F.when(F.col("tokens") > 0, F.coalesce(F.col("rate"), F.lit(0.0))).otherwise(0.0)
     # The hash's upper 53 bits, as a number from 0 to 1.
     draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("mixing")), 11) / F.lit(float(1 << 53))
     return described.join(stored(rates, "mixing"), list(MARGINS), "left").select(
@@ -95,6 +118,29 @@ def sampling_rates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
+def achieved_shares(rates: DataFrame, power: float = TEMPER) -> DataFrame:
+    """For the result of ``sampling_rates``, per ``margin`` and ``value``: the share of tokens
+    at ``present``, the ``target``, and the share ``expected`` and ``sampled`` in the sample."""
+    cells = stored(
+        rates.groupBy(*MARGINS).agg(
+            F.sum("tokens").alias("tokens"),
+            F.sum(F.col("tokens") * F.col("probability")).alias("expected"),
+            F.sum(F.when(F.col("sampled"), F.col("tokens")).otherwise(0)).alias("sampled"),
+        ).where("tokens > 0"),
+        "mixing",
+    )
+    totals = cells.agg(F.sum("tokens"), F.sum("expected"), F.sum("sampled")).first()
+    share = lambda name, total: (F.sum(name) / F.lit(float(total or 1))).alias(name)
+    found = None
+    for margin, target in tempered_targets(cells, power=power).items():
+        sums = cells.groupBy(F.col(margin).alias("value")).agg(*map(share, ("tokens", "expected", "sampled"), totals))
+        shares = sums.join(target, "value").select(
+            F.lit(margin).alias("margin"), "value", F.col("tokens").alias("present"), F.col("share").alias("target"), "expected", "sampled"
+        )
+        found = shares if found is None else found.unionByName(shares)
+    return found
+
+
 def document_sampling(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's probability in the target mixture, and whether it was drawn."""
     return sampling_rates(spark.read.parquet(f"{tables}/documents.parquet"))

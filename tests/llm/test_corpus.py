@@ -247,6 +247,22 @@ def test_sampling(docs, texts):
     assert not any(r.sampled for r in got if not r.tokens)
 
 
+def test_rare_cell_leaves_the_sample_its_size(spark):
+    rows = [(i, "word " * 50, "en" if i % 4 else "de", f"s{i % 3}") for i in range(600)]
+    rare = (600, "five words of another kind", "xx", "new")
+    for docs in (rows, [*rows, rare]):
+        rates = mixing.sampling_rates(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"), kept=0.4).cache()
+        got = rates.collect()
+        total = sum(r.tokens for r in got)
+        assert abs(sum(r.tokens * r.probability for r in got) / total - 0.4) < 1e-6
+        assert abs(sum(r.tokens for r in got if r.sampled) / total - 0.4) < 0.08
+    assert [r.probability for r in got if r.doc_id == 600] == [1.0]
+    shares = {(r.margin, r.value): r for r in mixing.achieved_shares(rates).collect()}
+    german = sum(r.tokens * r.probability for r in got if r.lang == "de") / sum(r.tokens * r.probability for r in got)
+    assert abs(shares["lang", "de"].expected - german) < 1e-9 and shares["lang", "de"].present < german
+    assert len(shares) == 3 + 4 + 1
+
+
 def test_token_hashes_ignore_their_place():
     column = pa.array(["one two", None, "two one two"])
     words = tokens.Words(*tokens.utf8(column), tokens.word_bytes(tokens.SPACES))
