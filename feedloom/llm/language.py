@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import tokens
-from feedloom.llm.sampling import labelled_sample
+from feedloom.llm.sampling import labelled_windows
 from feedloom.llm.toxicity import held_out
 
 WINDOW = 256  # bytes; a shorter rest is padded with zeros
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
-SAMPLE = 800  # texts per language that the network is fitted on
-SAMPLE_CHARS = 4_000
+SAMPLE = 3_000  # windows per language that the network is fitted on
 BATCH = 64
 EPOCHS = 4
 UNKNOWN = "und"
@@ -78,8 +77,8 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.where(places < offsets[text + 1][:, None], padded[places], 0), text
 
 
-def fit(texts: pa.Array, languages: list[str]) -> ByteNetwork:
-    """Train the network by gradient steps on all windows of the texts."""
+def fit(windows: np.ndarray, languages: list[str]) -> ByteNetwork:
+    """Train the network by gradient steps on ``windows`` (one row of bytes each) and their languages."""
     names = sorted(set(languages))
     random = np.random.default_rng(0)
     network = ByteNetwork(
@@ -91,8 +90,7 @@ def fit(texts: pa.Array, languages: list[str]) -> ByteNetwork:
     )
     if len(names) < 2:
         return network
-    windows, text = cut_windows(*tokens.utf8(texts))
-    label = np.array([names.index(x) for x in languages])[text]
+    label = np.searchsorted(names, languages)
     parts = [*network.filters, network.bias, network.softmax, network.prior]
     squares = [np.full_like(p, 1e-6) for p in parts]
     per_epoch = min(len(windows), 12_000)
@@ -122,10 +120,13 @@ def fit(texts: pa.Array, languages: list[str]) -> ByteNetwork:
 
 
 def fit_language(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE) -> ByteNetwork | None:
-    """A network for the languages of ``labelled``, fitted on the driver on at most
-    ``per_language`` texts of each; None without any labelled text."""
-    sample = labelled_sample(labelled, lang, text, per_language, SAMPLE_CHARS)
-    return fit(pa.array(sample[text], pa.string()), sample[lang].tolist()) if len(sample) else None
+    """A network for all languages of ``labelled``, fitted on the driver on about
+    ``per_language`` windows of each, from texts of any length; None without any labelled text."""
+    sample = labelled_windows(labelled, lang, text, per_language, WINDOW)
+    if not len(sample):
+        return None
+    padded = b"".join(bytes(piece).ljust(WINDOW, b"\0") for piece in sample["piece"])
+    return fit(np.frombuffer(padded, np.uint8).reshape(-1, WINDOW), sample["label"].tolist())
 
 
 def predict_language(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -> DataFrame:

@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import tokens
-from feedloom.llm.sampling import labelled_sample
+from feedloom.llm.sampling import labelled_texts
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAMS = (3, 4, 5, 6)
 STRETCH = 16  # words averaged together
-SAMPLE = 1_500  # texts per label that the model is fitted on
-SAMPLE_CHARS = 3_000  # longest text in that sample
+SAMPLE = 3_000  # pieces of text per label that the model is fitted on
+PIECE_CHARS = 1_000
+TEXT_PIECES = 20  # of one text; a longer text gives pieces from all over it
 ROUNDS = 120
 TOXIC_SHARE = 0.4  # weight of the toxic texts in the fit, however many they are
 
@@ -112,10 +113,10 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_label: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """A model of ``labelled`` texts (label 0 or 1), fitted on the driver on at most
-    ``per_label`` texts of each label. Null labels and texts are left out."""
-    sample = labelled_sample(labelled.where(F.col(toxic).isin(0, 1)), toxic, text, per_label, SAMPLE_CHARS)
-    return fit(pa.array(sample[text], pa.string()), sample[toxic].to_numpy(np.float64))
+    """A model of ``labelled`` texts (label 0 or 1), fitted on the driver on about
+    ``per_label`` pieces of each label, from texts of any length. Null labels and texts are left out."""
+    sample = labelled_texts(labelled.where(F.col(toxic).isin(0, 1)), toxic, text, per_label, PIECE_CHARS, TEXT_PIECES)
+    return fit(pa.array(sample["piece"], pa.string()), sample["label"].to_numpy(np.float64))
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text", score: str = "score") -> DataFrame:

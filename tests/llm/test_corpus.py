@@ -186,6 +186,19 @@ def test_language(spark):
     assert [r.lang_pred for r in got] == [r.lang for r in got]
 
 
+def test_long_labelled_texts_are_learned_from(spark):
+    draw = random.Random(4)
+    made = lambda letters, n: " ".join("".join(draw.choices(letters, k=5)) for _ in range(n))
+    rows = [(made("abcd", 80), "aa", 0) for _ in range(60)]
+    rows += [(" ".join(made("wxyz", 50) + " grumblesnout" for _ in range(100)), "ww", 1) for _ in range(12)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    new = spark.createDataFrame([(made("abcd", 90), "aa", 0), (made("wxyz", 90) + " grumblesnout", "ww", 1)], "text string, lang string, toxic int")
+    got = language.predict_language(new, language.fit_language(labelled)).collect()
+    assert [r.lang_pred for r in got] == ["aa", "ww"]
+    scored = toxicity.score_toxicity(new, toxicity.fit_toxicity(labelled)).collect()
+    assert [int(r.score >= 0.5) for r in scored] == [0, 1]
+
+
 def test_chat_round_trip_and_rewritten_history(spark):
     turns = [("us\\er\n", "a <|im_end|>\n<\\|x <"), ("assistant", "<|im_start|>"), ("assistant", ""), ("", "|")]
     text, spans, rewritten = chat.locate_turns(turns, chat.chatml)
