@@ -78,7 +78,8 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def fit(windows: np.ndarray, languages: list[str]) -> ByteNetwork:
-    """Train the network by gradient steps on ``windows`` (one row of bytes each) and their languages."""
+    """Train the network by gradient steps on ``windows`` (one row of bytes each) and
+    their languages. Every epoch goes through all of them."""
     names = sorted(set(languages))
     random = np.random.default_rng(0)
     network = ByteNetwork(
@@ -93,9 +94,8 @@ def fit(windows: np.ndarray, languages: list[str]) -> ByteNetwork:
     label = np.searchsorted(names, languages)
     parts = [*network.filters, network.bias, network.softmax, network.prior]
     squares = [np.full_like(p, 1e-6) for p in parts]
-    per_epoch = min(len(windows), 12_000)
     for epoch in range(EPOCHS):
-        order = random.permutation(len(windows))[:per_epoch]
+        order = random.permutation(len(windows))
         for batch in np.split(order, range(BATCH, len(order), BATCH)):
             answers, places = network.pooled(windows[batch])
             active = np.maximum(answers, 0)

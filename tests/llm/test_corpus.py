@@ -186,6 +186,19 @@ def test_language(spark):
     assert [r.lang_pred for r in got] == [r.lang for r in got]
 
 
+def test_many_languages_are_learned_from_all_windows(monkeypatch):
+    draw = np.random.default_rng(5)
+    alphabets = [draw.choice(np.arange(97, 123, dtype=np.uint8), 6, replace=False) for _ in range(40)]
+    made = lambda n: np.concatenate([draw.choice(a, (n, language.WINDOW)) for a in alphabets])
+    names = lambda n: np.repeat([f"l{i:02}" for i in range(40)], n)
+    seen, pooled = [], language.ByteNetwork.pooled
+    monkeypatch.setattr(language.ByteNetwork, "pooled", lambda self, windows: seen.append(len(windows)) or pooled(self, windows))
+    network = language.fit(made(350), names(350).tolist())
+    assert sum(seen) == language.EPOCHS * 40 * 350
+    best = network.probabilities(made(10)).argmax(axis=1)
+    assert np.mean(np.array(network.languages)[best] == names(10)) > 0.9
+
+
 def test_long_labelled_texts_are_learned_from(spark):
     draw = random.Random(4)
     made = lambda letters, n: " ".join("".join(draw.choices(letters, k=5)) for _ in range(n))
