@@ -9,11 +9,15 @@ the id decides which documents are drawn.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.storage import stored
 
+LOG = logging.getLogger("feedloom.mixing")
+
 MARGINS = ("source", "lang", "topic")
 NONE = "(none)"
 # Target shares are the present ones to this power: small groups gain, none is cut off.
@@ -54,8 +58,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     cells = cells.withColumn("weight", F.col("tokens") / F.lit(float(total)))
     for _ in range(rounds):
-        moved = F.lit(0.0)
-        cells = cells.withColumn("moved", moved)
+        cells = cells.withColumn("moved", F.lit(0.0))
         for margin, target in targets.items():
             sums = cells.groupBy(margin).agg(F.sum("weight").alias("present"))
             factors = sums.join(target.withColumnRenamed("value", margin), margin, "left").select(
@@ -65,8 +68,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
                 "moved", F.greatest("moved", F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0))
             ).drop("factor")
         cells = stored(cells, "mixing")
-        if (cells.agg(F.max("moved")).first()[0] or 0.0) <= tolerance:
+        moved = cells.agg(F.max("moved")).first()[0] or 0.0
+        if moved <= tolerance:
             break
+    else:
+        LOG.warning("after %d rounds, shares still move by up to %.2g of themselves: the targets contradict each other", rounds, moved)
     return cells.drop("moved")
 
 
@@ -88,34 +94,46 @@ def rate_factor(cells: DataFrame, kept: float) -> float:
         factor, whole = max(factor, (kept * total - tokens) / weight), n
 
 
-def sampling_rates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", power: float = TEMPER, kept: float = KEPT
+def with_sampling(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", power: float = TEMPER, kept: float = KEPT,
+    targets: dict[str, DataFrame] | None = None, topic: Column | None = None, out: str = "sampling",
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens`` (words), ``probability`` and
-    whether it is ``sampled``.
+    """``docs`` plus the struct ``sampling``: ``source``, ``lang``, ``topic``, ``tokens`` (words), ``probability`` and
+    whether the document is ``sampled``.
+
+    ``targets`` has a table (``value``, ``share``) for each margin whose shares are given; the others
+    get their present shares to ``power``. ``topic`` says what a document is about, by default ``topic_of``.
 
     The sample is expected to hold ``kept`` (0 to 1) of all tokens. Probabilities are
     in proportion to what raking gave the document's cell, up to 1: a cell too small
     for its target is kept whole, and ``achieved_shares`` tells how near the targets are.
-    A null source or language is a value of its own. Documents without words
+    A null source, language or topic is a value of its own, ``(none)``. Documents without words
     carry no tokens and are never sampled. Rows with equal ids are drawn together.
+
+    The documents are read twice, and no join brings them back to themselves.
     """
-    value = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(NONE)).alias(name)
+    value = lambda column, name: F.coalesce(column.cast("string"), F.lit(NONE)).alias(name)
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long")
-    described = stored(
-        docs.select(F.col(doc_id).alias("doc_id"), value("source"), value("lang"), topic_of(F.col(text)).alias("topic"), words.alias("tokens")),
-        "mixing",
-    )
-    cells = stored(described.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixing")
-    raked = rake(cells, tempered_targets(cells, power=power))
+    about = topic_of(F.col(text)) if topic is None else topic
+    described = F.struct(value(F.col("source"), "source"), value(F.col("lang"), "lang"), value(about, "topic"), words.alias("tokens"))
+    docs = docs.drop(out)
+    cells = docs.select(described.alias(out)).select(f"{out}.*").groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
+    cells = stored(cells.where("tokens > 0"), "mixing")
+    raked = rake(cells, tempered_targets(cells, power=power) | (targets or {}))
     rate = F.least(F.lit(1.0), F.lit(rate_factor(raked, kept)) * F.col("weight") / F.col("tokens"))
-    rates = raked.select(*MARGINS, rate.alias("rate"))
-    chance = F.when(F.col("tokens") > 0, F.coalesce(F.col("rate"), F.lit(0.0))).otherwise(0.0)
+    rates = stored(raked.select(F.struct(*MARGINS).alias("__cell"), rate.alias("__rate")), "mixing")
+    cell = F.struct(*[F.col(f"{out}.{m}").alias(m) for m in MARGINS])
+    chance = F.when(F.col(f"{out}.tokens") > 0, F.coalesce("__rate", F.lit(0.0))).otherwise(0.0)
     # The hash's upper 53 bits, as a number from 0 to 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("mixing")), 11) / F.lit(float(1 << 53))
-    return described.join(stored(rates, "mixing"), list(MARGINS), "left").select(
-        "doc_id", *MARGINS, "tokens", chance.alias("probability"), (draw < chance).alias("sampled")
-    )
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit("mixing")), 11) / F.lit(float(1 << 53))
+    with_cell = docs.withColumn(out, described).withColumn("__cell", cell)
+    drawn = F.struct(f"{out}.*", chance.alias("probability"), (draw < chance).alias("sampled"))
+    return with_cell.join(rates, "__cell", "left").withColumn(out, drawn).drop("__cell", "__rate")
+
+
+def sampling_rates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+    """Per document its id (``doc_id``) and the fields of ``with_sampling``, which takes the same ``options``."""
+    return with_sampling(docs, doc_id, **options).select(F.col(doc_id).alias("doc_id"), "sampling.*")
 
 
 def achieved_shares(rates: DataFrame, power: float = TEMPER) -> DataFrame:

@@ -21,11 +21,12 @@ from feedloom.llm.sampling import labelled_texts
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAMS = (3, 4, 5, 6)
-STRETCH = 16  # words averaged together
+STRETCH = 2  # words averaged together; a single insult fades among more
 SAMPLE = 3_000  # pieces of text per label that the model is fitted on
 PIECE_CHARS = 1_000
 TEXT_PIECES = 20  # of one text; a longer text gives pieces from all over it
-ROUNDS = 120
+ROUNDS = 60
+TEXTS_AT_ONCE = 250  # whose n-grams are laid out together; bounds the memory of a fit
 TOXIC_SHARE = 0.4  # weight of the toxic texts in the fit, however many they are
 
 _WORD = tokens.word_bytes(tokens.NOT_ALPHANUMERIC)
@@ -85,22 +86,27 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     n-gram adds and their bias. With one label only, every text gets 0.5 or less."""
     if len(set(toxic.tolist())) < 2:
         return np.zeros(BUCKETS), -4.0
-    bags = Bags(texts)
+    share = np.where(toxic == 1, TOXIC_SHARE / (toxic == 1).sum(), (1 - TOXIC_SHARE) / (toxic == 0).sum())
+    groups = [slice(i, i + TEXTS_AT_ONCE) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    groups = [(Bags(texts[g]), toxic[g], share[g]) for g in groups]
     random = np.random.default_rng(0)
     parts = [random.normal(0, 0.01, (BUCKETS, DIMENSIONS)), random.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     speeds = [np.zeros_like(p) for p in parts]
-    share = np.where(toxic == 1, TOXIC_SHARE / (toxic == 1).sum(), (1 - TOXIC_SHARE) / (toxic == 0).sum())
     sides = np.array([-1.0, 1.0])
     for _ in range(ROUNDS):
         vectors, softmax, bias = parts
-        odds = bags.stretches(vectors @ (softmax[:, 1] - softmax[:, 0])) + bias[1] - bias[0]
-        worst = np.full(bags.n_texts, bias[1] - bias[0] - 100)
-        np.maximum.at(worst, bags.text, odds)
-        blame = np.exp(odds - worst[bags.text])  # all stretches alike at first, the worst one in the end
-        blame /= np.bincount(bags.text, blame, bags.n_texts)[bags.text]
-        push = blame * ((1 / (1 + np.exp(-worst)) - toxic) * share)[bags.text]
-        per_gram = bags.spread(push)
-        slopes = [np.outer(per_gram, softmax @ sides), np.outer(vectors.T @ per_gram, sides), push.sum() * sides]
+        weight, least = vectors @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0]
+        per_gram, per_text = np.zeros(BUCKETS), 0.0
+        for bags, label, part in groups:
+            odds = bags.stretches(weight) + least
+            worst = np.full(bags.n_texts, least - 100)
+            np.maximum.at(worst, bags.text, odds)
+            blame = np.exp(odds - worst[bags.text])  # all stretches alike at first, the worst one in the end
+            blame /= np.bincount(bags.text, blame, bags.n_texts)[bags.text]
+            push = blame * ((1 / (1 + np.exp(-worst)) - label) * part)[bags.text]
+            per_gram += bags.spread(push)
+            per_text += push.sum()
+        slopes = [np.outer(per_gram, softmax @ sides), np.outer(vectors.T @ per_gram, sides), per_text * sides]
         # One step size for all vectors: n-grams of one text must not move as
         # fast as those that many toxic texts share, or the model learns texts by heart.
         for part, slope, speed, step in zip(parts, slopes, speeds, (1.0, 0.02, 0.02)):

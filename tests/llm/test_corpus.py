@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import os
 import random
 import re
 
@@ -176,6 +177,14 @@ def test_toxicity_of_unseen_spellings(spark):
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored]) >= 0.9
 
 
+def test_held_out_toxicity(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+    got = toxicity.document_toxicity(spark, tables).where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.sum("predicted"), F.count("*"))
+    found = {r[0]: r[1] / r[2] for r in got.collect()}
+    assert found[1] > 0.8 and found[0] < 0.015
+
+
 def test_language(spark):
     draw = random.Random(2)
     made = lambda letters: " ".join("".join(draw.choices(letters, k=4)) for _ in range(80))
@@ -273,6 +282,18 @@ def test_sampling(docs, texts):
     assert not any(r.sampled for r in got if not r.tokens)
 
 
+def test_given_targets_and_topics(spark):
+    rows = [(i, "word " * 20, "en" if i % 4 else "de", f"s{i % 3}") for i in range(1200)] + [(None, "no id", "en", "s0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    half = spark.createDataFrame([("en", 0.5), ("de", 0.5)], "value string, share double")
+    topic = F.when(F.col("doc_id") % 2 == 0, "even").when(F.col("doc_id").isNotNull(), "odd")
+    got = mixing.with_sampling(docs, kept=0.3, targets={"lang": half}, topic=topic).collect()
+    assert len(got) == len(rows)
+    expected = {lang: sum(r.sampling.tokens * r.sampling.probability for r in got if r.lang == lang) for lang in ("en", "de")}
+    assert abs(expected["en"] / expected["de"] - 1) < 0.01
+    assert {(r.sampling.topic, r.lang) for r in got if r.doc_id is None} == {(mixing.NONE, "en")}
+
+
 def test_rare_cell_leaves_the_sample_its_size(spark):
     rows = [(i, "word " * 50, "en" if i % 4 else "de", f"s{i % 3}") for i in range(600)]
     rare = (600, "five words of another kind", "xx", "new")
