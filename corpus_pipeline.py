@@ -49,8 +49,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents drawn towards the target shares of sources, languages and topics."""
-    drawn = mixing.sampling_rates(docs).where("sampled").select("doc_id", "topic", "probability")
-    return docs.select(*COLUMNS).join(stored(drawn.dropDuplicates(["doc_id"]), "pipeline"), "doc_id")
+    drawn = mixing.with_sampling(docs.select(*COLUMNS)).where("sampling.sampled")
+    return drawn.select(*COLUMNS, "sampling.topic", "sampling.probability")
 
 
 STAGES = [
