@@ -33,6 +33,15 @@ def _collected(drawn: DataFrame) -> pd.DataFrame:
     return found.sort_values(["label", "place"], ignore_index=True)[["label", "piece"]]
 
 
+def few_labels(labels: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows (``key``, ``label``) of each value of ``label``, drawn by a hash of
+    ``key``. That bounds them, so they are marked for broadcast: a join with
+    the documents moves no text."""
+    rows = labels.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
+    sizes = rows.groupBy(label).agg(F.least(F.lit(1.0), F.lit(per_label) / F.count(F.lit(1))).alias("share"))
+    return F.broadcast(rows.join(F.broadcast(sizes), label).where(_unit(F.col(key)) < F.col("share")).drop("share"))
+
+
 def labelled_windows(labelled: DataFrame, label: str, text: str, per_label: int, size: int) -> pd.DataFrame:
     """About ``per_label`` windows of ``size`` bytes (``piece``) of each ``label``, from all places of all texts."""
     rows = labelled.select(F.col(label).alias("label"), F.col(text).cast("binary").alias("text")).where("label IS NOT NULL AND length(text) > 0")

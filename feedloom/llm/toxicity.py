@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import tokens
-from feedloom.llm.sampling import labelled_texts
+from feedloom.llm.sampling import few_labels, labelled_texts
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -146,6 +146,13 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str =
     return docs.mapInArrow(scored, f"{fields}, `{score}` double")
 
 
+def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> tuple[np.ndarray, float]:
+    """A model of the documents that ``labels`` (0 or 1 by id) covers. No more labels are
+    drawn than the fit has pieces of text."""
+    few = few_labels(labels.where(F.col(toxic).isin(0, 1)), doc_id, toxic, SAMPLE)
+    return fit_toxicity(docs.select(doc_id, text).join(few, doc_id), text, toxic)
+
+
 def held_out(folds: int, fold: int):
     """Whether a document belongs to the fold that nothing is learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -155,7 +162,7 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's toxicity score, from a model that never saw a fifth of the labels."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id").where(~held_out(5, 0)))
+    model = learn_toxicity(docs, labels.where(~held_out(5, 0)))
     return score_toxicity(docs, model).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -286,7 +286,7 @@ def test_given_targets_and_topics(spark):
     rows = [(i, "word " * 20, "en" if i % 4 else "de", f"s{i % 3}") for i in range(1200)] + [(None, "no id", "en", "s0")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     half = spark.createDataFrame([("en", 0.5), ("de", 0.5)], "value string, share double")
-    topic = F.when(F.col("doc_id") % 2 == 0, "even").when(F.col("doc_id").isNotNull(), "odd")
+    topic = F.when(F.col("doc_id") % 5 < 2, "even").when(F.col("doc_id").isNotNull(), "odd")
     got = mixing.with_sampling(docs, kept=0.3, targets={"lang": half}, topic=topic).collect()
     assert len(got) == len(rows)
     expected = {lang: sum(r.sampling.tokens * r.sampling.probability for r in got if r.lang == lang) for lang in ("en", "de")}
