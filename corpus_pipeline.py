@@ -25,8 +25,7 @@ def _with_text(docs: DataFrame, new: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with a toxicity score of at least 0.5 go."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return toxicity.score_toxicity(docs.select(*COLUMNS), model).where("score < 0.5").select(*COLUMNS)
 
 
