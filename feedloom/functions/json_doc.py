@@ -142,17 +142,19 @@ def _escape_term(term: str) -> str:
 
 
 def term_pattern(terms: list[str]) -> str:
-    """A Java regex matching any term, ignoring case, with no Unicode letter,
+    """A Java regex matching any term in lower-case text, with no Unicode letter,
     number or underscore directly before or after it."""
     if not terms:
         raise ValueError("at least one term is required")
-    alternation = "|".join(_escape_term(t) for t in terms)
-    return rf"(?iu)(?<![\p{{L}}\p{{N}}_])(?:{alternation})(?![\p{{L}}\p{{N}}_])"
+    alternation = "|".join(_escape_term(t.lower()) for t in terms)
+    return rf"(?<![\p{{L}}\p{{N}}_])(?:{alternation})(?![\p{{L}}\p{{N}}_])"
 
 
 def mentions_any(text: Column, terms: list[str]) -> Column:
-    """True when ``text`` mentions a term on token boundaries; false for null."""
-    return F.coalesce(text.rlike(term_pattern(terms)), F.lit(False))
+    """True when ``text`` mentions a term on token boundaries, whatever its case; false for null.
+    Text and terms are lower-cased first: matching without case would also
+    take letters for each other that only share an upper case."""
+    return F.coalesce(F.lower(text).rlike(term_pattern(terms)), F.lit(False))
 
 
 def object_of_members(obj: Column, keys: list[str]) -> Column:

@@ -10,7 +10,7 @@ schema) or ``published``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedloom.functions import json_doc as J
@@ -50,6 +50,21 @@ def require_fields(df: DataFrame, fields: list[str], strict: bool = False) -> Da
     return df.withColumn("missing", missing).withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
 
+class RefusedLine(ValueError):
+    """The line at which a strict ingestion stopped."""
+
+    def __init__(self, seq: int, reason: str, missing: list[str] | None, passed: int):
+        super().__init__(f"feed line {seq} was refused: {reason}" + (f" ({', '.join(missing)})" if missing else ""))
+        self.seq, self.reason, self.missing, self.passed = seq, reason, missing, passed
+
+
+def first_refused(df: DataFrame, fields: list[str], order: str = "seq") -> Row | None:
+    """The refused line with the smallest ``order`` (with ``reason`` and ``missing``), wherever it is
+    stored. Each task reports its own first one only."""
+    refused = require_fields(df, fields).where(~F.col("ok"))
+    return refused.agg(F.min_by(F.struct(order, "reason", "missing"), order)).first()[0]
+
+
 def text_of(doc: Column, key: str = "text") -> Column:
     return J.string_member(doc, key)
 
@@ -65,6 +80,32 @@ def track_terms(df: DataFrame, terms: list[str], key: str = "text") -> DataFrame
     return df.where(mentions(F.col(DOC), terms, key))
 
 
+# "Wed Mar 11 08:15:30 +0000 2020"; the day of the week is checked but not parsed.
+_WEEKDAY = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (.+)$"
+_TIME = "MMM dd HH:mm:ss Z yyyy"
+
+
+def post_time(doc: Column, key: str = "created_at") -> Column:
+    """When a post was made; null when the member is not such a time."""
+    rest = F.regexp_extract(text_of(doc, key), _WEEKDAY, 2)
+    return F.try_to_timestamp(F.when(rest != "", rest), F.lit(_TIME))
+
+
+def term_mentions(df: DataFrame, terms: list[str]) -> DataFrame:
+    """What each mention of a term counts for: ``hour`` (the UTC hour of the post), ``term``, ``kind``
+    (``post`` or ``account``) and ``value``, its id. Posts without an integer id, a text or
+    a time count for nothing, accounts without an integer id are left out."""
+    doc = F.col(DOC)
+    number = lambda v: F.when(J.is_integer(v), F.try_variant_get(v, "$", "bigint"))
+    account = number(F.try_variant_get(doc, "$.user.id", "variant"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(post_time(doc)) / 3600) * 3600)
+    mentioned = F.array_compact(F.array(*[F.when(mentions(doc, [t]), F.lit(t)) for t in terms]))
+    posts = df.select(number(J.member(doc, "id")).alias("id"), account.alias("account"), hour.alias("hour"), mentioned.alias("terms"))
+    posts = posts.where("id IS NOT NULL AND hour IS NOT NULL").select("hour", F.explode("terms").alias("term"), "id", "account")
+    values = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value")) for kind, c in (("post", "id"), ("account", "account"))])
+    return posts.select("hour", "term", F.inline(values)).where("value IS NOT NULL")
+
+
 def project_fields(doc: Column, fields: list[str]) -> Column:
     """JSON text of the document cut down to ``fields`` present, in order."""
     return J.object_of_members(doc, fields)

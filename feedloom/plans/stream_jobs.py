@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions.avro_schema import parse_schema
+from feedloom.operators import feed as FD
 from feedloom.operators import records as R
 from feedloom.plans import settings as S
 from feedloom.plans import table_jobs as TJ
@@ -24,15 +25,17 @@ from feedloom.plans.feed_jobs import post_schema
 from feedloom.plans.topic_jobs import writer_schemas
 from feedloom.session import new_run_dir
 from feedloom.sources import registry as RG
+from feedloom.sources.feed import read_feed, stream_feed
 from feedloom.sources.tables import TableSource, read_table, table_path
 from feedloom.sources.topics import ENVELOPE, ENVELOPE_COLUMNS, stream_topics
 from feedloom.streaming import capture as CP
 from feedloom.streaming import consume as CS
-from feedloom.streaming.publish import FeedTopic, publish_feed, read_messages
+from feedloom.streaming import tally as TL
+from feedloom.streaming.publish import FeedTopic, publish_batches, publish_feed, publish_text_files, read_messages
 from feedloom.sinks.tables import save_table
 from feedloom.sinks.text import stream_lines
 from feedloom.streaming.mirror import maintain_mirror
-from feedloom.streaming.runner import exists, read_sink, run_available, stream_sink, write_batch
+from feedloom.streaming.runner import BATCH_COLUMN, batch_ids, exists, read_sink, run_available, stream_sink, write_batch
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs
 # whose final content has a plain relational form.
@@ -46,6 +49,10 @@ POLL_TABLE_STREAM_SQL = """
 SELECT id, name, email, department, modified FROM staff
 """
 
+PROGRESS = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("delivered", T.LongType()), T.StructField("refused", T.LongType())]
+)
+
 STAFF_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -109,6 +116,54 @@ def feed_fanout_json_avro(spark: SparkSession, tables_dir: str, state: str | Non
     return out
 
 
+MENTIONS = {"post": "posts", "account": "accounts"}
+MENTION_GROUPS = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("term", T.StringType())])
+
+
+def term_mentions_by_hour(spark: SparkSession, tables_dir: str, terms: list[str] | None = None,
+                          state: str | None = None) -> DataFrame:
+    """Per UTC hour and tracked term, how many posts mention it and by how many
+    accounts. Late lines count in the hour of their post, repeated lines once."""
+    run = state or new_run_dir(spark, "term_mentions_by_hour")
+    own = TL.state_session(spark)
+    lines = FD.parse(stream_feed(own, _feed_path(tables_dir)))
+    TL.count_distinct(FD.term_mentions(lines, terms or S.DEFAULT_TERMS), MENTION_GROUPS.fieldNames(), MENTIONS,
+                      f"{run}/tables/mentions", f"{run}/checkpoints/mentions")
+    return TL.read_counts(spark, f"{run}/tables/mentions", MENTION_GROUPS, MENTIONS)
+
+
+LANDED_POSTS = T.StructType([T.StructField("landing", T.IntegerType()), *S.POST_SCHEMA.fields])
+
+
+def landed_files_to_table(spark: SparkSession, landing: str, state: str, table: str,
+                          terms: list[str] | None = None) -> DataFrame:
+    """Plain JSON-lines files in the folder ``landing`` through the JSON topic into the
+    typed posts at ``table``. A later call with the same folders reads only files that
+    landed since; ``landing`` is the number of the call that delivered a row."""
+    call = len(batch_ids(spark, f"{state}/calls"))  # finished ones; a call that failed is continued
+    topic = json_topic(state, terms)
+    publish_text_files(spark, landing, [topic], f"{state}/numbers", f"{state}/checkpoints/publish")
+    posts = CS.json_rows(stream_sink(spark, topic.folder, ENVELOPE), S.POST_SCHEMA)
+    posts = posts.select(F.lit(call + 1).alias("landing"), *S.POST_NAMES)
+    CS.stream_to_table(posts, table, f"{state}/checkpoints/consume")
+    write_batch(spark.range(1), f"{state}/calls", call)
+    return read_sink(spark, table, LANDED_POSTS)
+
+
+def delivery_progress(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """The feed published to both topics, one batch per UTC day; per day and topic, the
+    messages delivered and the lines refused. A later call with the same
+    ``state`` publishes the days that have come since."""
+    run = state or new_run_dir(spark, "delivery_progress")
+    topics = [json_topic(run), avro_topic(spark, tables_dir, run)]
+    day = F.floor(F.unix_seconds("received_at") / 86400).alias(BATCH_COLUMN)  # since 1970
+    feed = read_feed(spark, _feed_path(tables_dir)).select("*", day)
+    done = batch_ids(spark, f"{run}/progress")
+    publish_batches(feed.where(~F.col(BATCH_COLUMN).isin(done)) if done else feed, topics, f"{run}/progress")
+    rows = read_sink(spark, f"{run}/progress", T.StructType([T.StructField(BATCH_COLUMN, T.IntegerType()), *PROGRESS]))
+    return rows.select(F.date_from_unix_date(BATCH_COLUMN).alias("day"), *PROGRESS.fieldNames())
+
+
 # --- topics to tables --------------------------------------------------------------------
 
 

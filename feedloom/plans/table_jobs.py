@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.avro_schema import parse_schema, record_schema_for
+from feedloom.functions.numbering import numbered
 from feedloom.functions.text import escape_controls, iso_millis_utc, record_line
 from feedloom.operators import records as R
 from feedloom.operators import registry as REG
@@ -20,7 +21,8 @@ from feedloom.session import new_run_dir
 from feedloom.sinks.tables import save_table
 from feedloom.sources import registry as RG
 from feedloom.sources.tables import TableSource, read_table, snapshot, table_path
-from feedloom.sources.topics import read_topics
+from feedloom.sources.topics import ENVELOPE, read_topics
+from feedloom.streaming.runner import batch_ids, batch_path, read_sink, write_batch
 
 # Columns each table promises are never null, as NOT NULL constraints in the
 # database would declare them (Parquet files carry every column as nullable).
@@ -235,6 +237,69 @@ def capture_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
                         columns=[c for c in S.STAFF_COLUMNS if c != "id"])
 
 
+def captured_state(messages: DataFrame, writers: dict, columns: dict[str, str], key: str = "id") -> DataFrame:
+    """What a capture topic says about each key: the ``row`` of its last message, null if that removed it.
+
+    A message without a value removes the key that its own key names in decimal
+    digits. Other messages that can't be decoded say nothing."""
+    decoded = R.decode_framed(messages, "value", writers, ["key", "partition", "offset"])
+    fields = decoded.df.select("key", "partition", "offset", decoded.fault, decoded.schema_id, *R.by_name(decoded, columns))
+    row = F.when(F.col(decoded.schema_id).isNotNull(), F.struct(*[c for c in columns if c != key]))
+    named = F.col("key").cast("string").try_cast("bigint")
+    removed = F.when(named.cast("string") == F.col("key").cast("string"), named)
+    said = fields.where(F.col(decoded.fault).isNull()).select(
+        F.when(row.isNotNull(), F.col(key)).otherwise(removed).alias(key), F.struct("offset", "partition").alias("at"), F.struct(row.alias("row")).alias("said")
+    )
+    return said.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by("said", "at").alias("said")).select(key, "said.row")
+
+
+def out_of_step(table: DataFrame, captured: DataFrame, key: str = "id") -> DataFrame:
+    """The table's rows that ``captured`` (see ``captured_state``) lacks or has otherwise, and the keys
+    it has that the table does not (``in_table`` false, other columns null). Times compare in
+    whole milliseconds, nulls equal nulls."""
+    others = [f for f in table.schema.fields if f.name != key]
+    value = lambda c, f: F.unix_millis(c) if f.dataType.typeName() == "timestamp" else c
+    same = F.lit(True)
+    for f in others:
+        same &= value(F.col(f"t.{f.name}"), f).eqNullSafe(value(F.col(f"row.{f.name}"), f))
+    present = table.withColumn("in_table", F.lit(True)).alias("t")
+    both = present.join(captured.where("row IS NOT NULL").alias("c"), F.col(f"t.{key}") == F.col(f"c.{key}"), "full_outer")
+    differs = both.where(F.col("t.in_table").isNull() | F.col("row").isNull() | ~same)
+    return differs.select(
+        F.coalesce(f"t.{key}", f"c.{key}").alias(key), *[F.col(f"t.{f.name}").alias(f.name) for f in others],
+        F.coalesce("t.in_table", F.lit(False)).alias("in_table"),
+    )
+
+
+def sync_capture_topic(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """The messages that bring the capture topic level with the staff table: rows missed or
+    changed since their capture, and removals of deleted rows. They are appended
+    to the topic in the folder ``state``, after all earlier messages, so a second call
+    with it finds nothing to do."""
+    run = state or new_run_dir(spark, "sync_capture_topic")
+    topic = f"{run}/topics/{S.CAPTURE_TOPIC}"
+    calls = len(batch_ids(spark, topic))
+    log = read_topics(spark, table_path(tables_dir, S.TOPIC_TABLE), topics=[S.CAPTURE_TOPIC])
+    messages = log.unionByName(read_sink(spark, topic, ENVELOPE)) if calls else log
+    writers = registered_writers(spark, tables_dir)
+    captured = captured_state(messages, writers, S.STAFF_TYPES)
+    changes = out_of_step(_staff(spark, tables_dir).select(*S.STAFF_COLUMNS), captured)
+    # Written first: numbering reads the rows twice.
+    path = f"{run}/changes/call={calls}"
+    changes.write.mode("overwrite").parquet(path)
+    changes = spark.read.schema(changes.schema).parquet(path)
+    last = messages.agg(F.max("offset")).first()[0]
+    changes = numbered(changes, "offset", 0 if last is None else last + 1)
+    encoded = R.encode_avro(changes.where("in_table"), writers[CAPTURE_SCHEMA_ID], "value", CAPTURE_SCHEMA_ID).select("id", "offset", "value")
+    removals = changes.where("not in_table").select("id", "offset", F.lit(None).cast("binary").alias("value"))
+    rows = encoded.unionByName(removals).select(
+        F.encode(F.col("id").cast("string"), "UTF-8").alias("key"), "value", F.lit(S.CAPTURE_TOPIC).alias("topic"),
+        F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    write_batch(rows, topic, calls)
+    return spark.read.schema(ENVELOPE).parquet(batch_path(topic, calls)).select("key", "value")
+
+
 def capture_mark(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE_TOPIC) -> int:
     """The highest id among decodable messages of a capture topic (0 if none)."""
     row = decoded_capture(spark, tables_dir, topic, {"id": "bigint"}).agg(F.max("id")).first()

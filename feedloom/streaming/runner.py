@@ -24,6 +24,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
+def write_batches(df: DataFrame, table: str) -> None:
+    """Idempotent write of the rows of several batches, each named by ``batch_id``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(table)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -35,8 +40,8 @@ def read_sink(spark: SparkSession, table: str, schema: T.StructType) -> DataFram
     """All rows written so far to a batch-folder sink table."""
     if not exists(spark, table):
         return spark.createDataFrame([], schema)
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(table).select(*schema.fieldNames())
+    batch = [] if BATCH_COLUMN in schema.fieldNames() else [T.StructField(BATCH_COLUMN, T.LongType())]
+    return spark.read.schema(T.StructType(list(schema.fields) + batch)).parquet(table).select(*schema.fieldNames())
 
 
 def run_available(writer) -> None:
