@@ -1,12 +1,9 @@
-"""Avro binary encoding as Spark column expressions, and registry framing.
+"""Avro binary encoding of DataFrame rows, and registry framing.
 
-Everything here stays inside the JVM and whole-stage codegen: no Python runs
-per row. Encoding builds the body with ``concat`` over binary pieces; longs
-and ints are zigzag varints assembled from ``shiftleft``/``shiftrightunsigned``.
-
-Decoding is in ``avro_arrow`` (vectorized over Arrow batches): a body has
-no field offsets, so every field's position depends on all before it, which
-column expressions can only follow with one projection per field.
+Columns are brought into the form that the schema stores (timestamps as epoch
+numbers, enum symbols as positions) by column expressions; the bytes are then
+made batch by batch (``avro_encode``), in a function over Arrow arrays. Only the
+schema's own fields are sent there.
 
 Registry framing is byte 0x00, a four-byte big-endian schema id, then the
 body.
@@ -14,10 +11,12 @@ body.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.functions.avro_encode import check_encodable, encode_rows
 from feedloom.functions.avro_schema import AvroType, SchemaError
 
 MAGIC = b"\x00"
@@ -27,49 +26,6 @@ HEADER_BYTES = 5
 # --- encoding -------------------------------------------------------------------
 
 
-def zigzag(c: Column) -> Column:
-    """Zigzag-map a signed 64-bit value (Avro int and long share this)."""
-    c = c.cast("bigint")
-    return F.shiftleft(c, 1).bitwiseXOR(F.shiftright(c, 63))
-
-
-def varint(z: Column) -> Column:
-    """Unsigned LEB128 bytes of a 64-bit word, as BINARY (1 to 10 bytes).
-
-    The 7-bit groups, each with its continuation bit, are packed big-endian
-    into two words (bytes 1-8 and 9-10); the first ``L`` bytes of their hex
-    text are the encoding.
-    """
-    groups = [F.shiftrightunsigned(z, 7 * k) for k in range(10)]
-    more = [groups[k + 1] != 0 for k in range(9)] + [F.lit(False)]
-    length = F.lit(1)
-    for k in range(9):
-        length = length + more[k].cast("int")
-
-    def byte(k: int) -> Column:
-        return groups[k].bitwiseAND(F.lit(127)).bitwiseOR(F.when(more[k], F.lit(128)).otherwise(F.lit(0)))
-
-    word1 = F.lit(0).cast("bigint")
-    for k in range(8):
-        word1 = word1.bitwiseOR(F.shiftleft(byte(k).cast("bigint"), 56 - 8 * k))
-    word2 = F.shiftleft(byte(8), 8).bitwiseOR(byte(9))
-    head = F.substring(F.lpad(F.hex(word1), 16, "0"), 1, 16).substr(F.lit(1), F.least(length, F.lit(8)) * 2)
-    tail = F.when(length > 8, F.lpad(F.hex(word2), 4, "0").substr(F.lit(1), (length - 8) * 2)).otherwise(F.lit(""))
-    full = F.unhex(F.concat(head, tail))
-    # Most values (lengths, small counts) fit one byte: skip the assembly.
-    return F.when((z >= 0) & (z < 128), F.unhex(F.lpad(F.hex(z), 2, "0"))).otherwise(full)
-
-
-def encode_long(c: Column) -> Column:
-    return varint(zigzag(c))
-
-
-def _timestamp_number(c: Column, logical: str) -> Column:
-    if logical == "timestamp-millis":
-        return F.unix_millis(c)
-    return F.unix_micros(c)
-
-
 def _whole_number(c: Column, name: str) -> Column:
     """A decimal as a long; one that is not a 64-bit integer fails the job."""
     fits = c.between(F.lit(-(2**63)), F.lit(2**63 - 1)) & (c == F.floor(c))
@@ -77,113 +33,42 @@ def _whole_number(c: Column, name: str) -> Column:
         F.raise_error(F.lit(f"{name}: value outside the Avro long range")))
 
 
+def _stored_form(c: Column, t: AvroType, where: str) -> Column:
+    t = t.nullable_branch or t
+    if t.kind == "record":
+        parts = [_stored_form(c.getField(f.name), f.type, f"{where}.{f.name}").alias(f.name) for f in t.fields]
+        return F.when(c.isNotNull(), F.struct(*parts))
+    if t.kind == "long" and t.logical in ("timestamp-millis", "timestamp-micros"):
+        return F.unix_millis(c) if t.logical == "timestamp-millis" else F.unix_micros(c)
+    if t.kind == "enum":
+        place = F.array_position(F.array(*[F.lit(x) for x in t.symbols]), c)
+        return F.when(place == 0, F.raise_error(F.lit(f"{where}: not an enum symbol"))).otherwise(place - 1)
+    if t.kind in ("long", "int"):
+        return c.cast("bigint")
+    return c.cast({"string": "string", "bytes": "binary", "boolean": "boolean", "null": "void"}[t.kind])
+
+
 def encode_into(df: DataFrame, t: AvroType, out: str, schema_id: int | None = None,
-                fields: dict[str, Column] | None = None, tag: str = "enc") -> DataFrame:
+                fields: dict[str, Column] | None = None) -> DataFrame:
     """Adds column ``out``: the Avro body (framed when ``schema_id`` is
     given) of record ``t``, its fields taken from same-named columns or from
-    ``fields``.
-
-    Built in three projections so that no expression is repeated inside
-    another: first each field's number (zigzag) or bytes, then each number's
-    varint, then one concatenation.
-    """
+    ``fields``. A row that does not fit the schema fails the job."""
     if t.kind != "record":
         raise SchemaError("a record schema is required")
+    check_encodable(t)
     fields = fields or {}
-    prep: dict[str, Column] = {}
-    lengths: dict[str, str] = {}  # number column -> bytes column it measures
-    pieces: list = []  # per top-level piece: ("num", name) | ("bin", name) | ("union", null_name, inner_pieces, index)
-    counter = [0]
-
-    def name(kind: str) -> str:
-        counter[0] += 1
-        return f"__{tag}_{kind}{counter[0]}"
-
-    def plan(c: Column, ty: AvroType, where: str, in_union: bool = False) -> list:
-        if ty.kind == "union":
-            inner = ty.nullable_branch
-            if inner is None:
-                raise SchemaError(f"{where}: only unions of null and one type can be encoded")
-            flag = name("null")
-            prep[flag] = c.isNull()
-            value_index = 1 - [b.kind for b in ty.branches].index("null")
-            return [("union", flag, plan(c, inner, where, in_union=True), value_index, 1 - value_index)]
-        if ty.kind == "null":
-            return []
-        if ty.kind == "record":
-            out_: list = []
-            for f in ty.fields:
-                out_ += plan(c.getField(f.name), f.type, f"{where}.{f.name}")
-            return out_
-        # Inside a union a null takes the null branch; elsewhere it is an error.
-        checked = c if in_union else F.when(
-            c.isNull(), F.raise_error(F.lit(f"{where}: null value for non-null Avro field"))
-        ).otherwise(c)
-        if ty.kind in ("long", "int", "enum"):
-            if ty.kind == "long" and ty.logical in ("timestamp-millis", "timestamp-micros"):
-                number = _timestamp_number(checked, ty.logical)
-            elif ty.kind == "int":
-                number = F.when(checked.cast("bigint").between(-(2**31), 2**31 - 1), checked).otherwise(
-                    F.raise_error(F.lit(f"{where}: value outside the Avro int range")))
-            elif ty.kind == "enum":
-                idx = F.array_position(F.array(*[F.lit(x) for x in ty.symbols]), checked)
-                number = F.when(idx > 0, idx - 1).otherwise(F.raise_error(F.lit(f"{where}: not an enum symbol")))
-            else:
-                number = checked
-            n = name("num")
-            prep[n] = zigzag(number)
-            return [("num", n)]
-        if ty.kind == "boolean":
-            b = name("bin")
-            prep[b] = F.when(checked, F.lit(b"\x01")).otherwise(F.lit(b"\x00"))
-            return [("bin", b)]
-        if ty.kind in ("string", "bytes"):
-            b, n = name("bin"), name("num")
-            prep[b] = F.encode(checked.cast("string"), "UTF-8") if ty.kind == "string" else checked
-            lengths[n] = b
-            return [("num", n), ("bin", b)]
-        raise SchemaError(f"{where}: type {ty.kind} cannot be encoded")
-
+    parts = []
     for f in t.fields:
-        src = fields.get(f.name, F.col(f"`{f.name}`"))
+        source = fields.get(f.name, F.col(f"`{f.name}`"))
         if f.name not in fields and isinstance(df.schema[f.name].dataType, T.DecimalType):
-            src = _whole_number(src, f.name)
-        pieces += plan(src, f.type, f.name)
-    staged = df.withColumns(prep).withColumns({n: zigzag(F.octet_length(F.col(b))) for n, b in lengths.items()})
-    nums = [p[1] for p in _walk(pieces) if p[0] == "num"]
-    staged = staged.withColumns({f"{n}_v": varint(F.col(n)) for n in nums})
-
-    def build(ps: list) -> list[Column]:
-        cols = []
-        for p in ps:
-            if p[0] == "num":
-                cols.append(F.col(f"{p[1]}_v"))
-            elif p[0] == "bin":
-                cols.append(F.col(p[1]))
-            else:
-                _, flag, inner, value_index, null_index = p
-                cols.append(F.when(F.col(flag), F.lit(bytes([null_index * 2]))).otherwise(
-                    F.concat(F.lit(bytes([value_index * 2])), *build(inner))))
-        return cols
-
-    body = F.concat(*build(pieces)) if pieces else F.lit(b"")
-    result = frame(schema_id, body) if schema_id is not None else body
-    temp = list(prep) + list(lengths) + [f"{n}_v" for n in nums]
-    return staged.withColumn(out, result).drop(*temp)
-
-
-def _walk(pieces: list):
-    for p in pieces:
-        if p[0] == "union":
-            yield from _walk(p[2])
-        else:
-            yield p
-
-
-def frame(schema_id: int | Column, body: Column) -> Column:
-    """Registry framing: 0x00, four-byte big-endian schema id, body."""
-    sid = F.lit(schema_id) if isinstance(schema_id, int) else schema_id
-    return F.concat(F.lit(MAGIC), F.unhex(F.lpad(F.hex(sid.cast("int")), 8, "0")), body)
+            source = _whole_number(source, f.name)
+        parts.append(_stored_form(source, f.type, f.name).alias(f.name))
+    header = b"" if schema_id is None else MAGIC + schema_id.to_bytes(4, "big", signed=True)
+
+    def encode(rows: pa.Array) -> pa.Array:
+        return encode_rows(rows, t, header)
+
+    return df.withColumn(out, F.arrow_udf(encode, T.BinaryType())(F.struct(*parts)))
 
 
 # --- framing ----------------------------------------------------------------------------

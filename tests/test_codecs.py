@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from feedloom.functions import avro_binary as AB
@@ -34,7 +36,8 @@ ROW_GOLDEN = "020206616e6e0002066f707380d08fa59863"
 
 def test_long_golden_bytes(spark):
     df = spark.createDataFrame([(k,) for k in LONG_GOLDEN], "x long")
-    got = {r.x: r.h for r in df.select("x", F.lower(F.hex(AB.encode_long(F.col("x")))).alias("h")).collect()}
+    number = AS.parse_schema({"type": "record", "name": "n", "fields": [{"name": "x", "type": "long"}]})
+    got = {r.x: r.h for r in AB.encode_into(df, number, "b").select("x", F.lower(F.hex("b")).alias("h")).collect()}
     assert got == LONG_GOLDEN
 
 
@@ -47,6 +50,25 @@ def test_record_golden_bytes(spark):
     assert AB.encode_into(row, ROW, "b", 1).select(F.lower(F.hex("b"))).first()[0] == "0000000001" + ROW_GOLDEN
 
 
+def test_rows_that_do_not_fit(spark):
+    number = AS.parse_schema({"type": "record", "name": "n", "fields": [{"name": "x", "type": "int"}]})
+    for value, fault in ((None, "x: null value for non-null Avro field"), (2**31, "x: value outside the Avro int range")):
+        with pytest.raises(PythonException, match=fault):
+            AB.encode_into(spark.createDataFrame([(1,), (value,)], "x long"), number, "b").collect()
+    floats = AS.parse_schema({"type": "record", "name": "n", "fields": [{"name": "x", "type": "double"}]})
+    with pytest.raises(AS.SchemaError):
+        AB.encode_into(spark.range(1).withColumn("x", F.lit(1.0)), floats, "b")
+
+
+def test_nested_records_and_symbols(spark):
+    inner = {"type": "record", "name": "in", "fields": [{"name": "k", "type": ["string", "null"]}, {"name": "e", "type": {"type": "enum", "name": "c", "symbols": ["red", "blue"]}}]}
+    outer = AS.parse_schema({"type": "record", "name": "out", "fields": [{"name": "r", "type": ["null", inner]}, {"name": "b", "type": "bytes"}]})
+    rows = [(("ab", "blue"), b"x"), (None, b""), ((None, "red"), b"yz")]
+    df = spark.createDataFrame(rows, "r struct<k: string, e: string>, b binary").coalesce(1)
+    got = [bytes(r.v).hex() for r in AB.encode_into(df, outer, "v").collect()]
+    assert got == ["02" "00" "046162" "02" "0278", "00" "00", "02" "02" "00" "04797a"]
+
+
 def test_framed_faults(spark):
     body = bytes.fromhex(ROW_GOLDEN)
     values = [
