@@ -226,7 +226,7 @@ def can_read(reader: AvroType, writer: AvroType) -> bool:
     unions that resolve when some branch does.
     """
     if writer.kind == "union":
-        return all(can_read(reader, b) for b in writer.branches)
+        return any(can_read(reader, b) for b in writer.branches)
     if reader.kind == "union":
         return any(can_read(b, writer) for b in reader.branches)
     if reader.kind == writer.kind:

@@ -157,11 +157,14 @@ def mentions_any(text: Column, terms: list[str]) -> Column:
     return F.coalesce(F.lower(text).rlike(term_pattern(terms)), F.lit(False))
 
 
-def object_of_members(obj: Column, keys: list[str]) -> Column:
+def object_of_members(obj: Column, text: Column, keys: list[str]) -> Column:
     """JSON text of an object with those of ``keys`` present in ``obj``, in
-    the given order, each value re-serialised unchanged."""
+    the given order, each value re-serialised unchanged. Numbers beyond 64-bit
+    integers are read from ``text``, the document itself."""
     parts = []
     for k in keys:
         m = member(obj, k)
-        parts.append(F.when(m.isNotNull(), F.concat(F.lit(json.dumps(k) + ":"), F.to_json(m))))
+        large = json_type(m).startswith("DECIMAL") | (json_type(m) == "DOUBLE")
+        value = F.when(large, _number_text(text, k, F.try_variant_get(m, "$", "string"))).otherwise(F.to_json(m))
+        parts.append(F.when(m.isNotNull(), F.concat(F.lit(json.dumps(k) + ":"), value)))
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))

@@ -106,9 +106,10 @@ def term_mentions(df: DataFrame, terms: list[str]) -> DataFrame:
     return posts.select("hour", "term", F.inline(values)).where("value IS NOT NULL")
 
 
-def project_fields(doc: Column, fields: list[str]) -> Column:
-    """JSON text of the document cut down to ``fields`` present, in order."""
-    return J.object_of_members(doc, fields)
+def project_fields(doc: Column, text: Column, fields: list[str]) -> Column:
+    """JSON text of the document cut down to ``fields`` present, in order. ``text`` is
+    the document as it came."""
+    return J.object_of_members(doc, text, fields)
 
 
 def _fits_avro(m: Column, t: AvroType) -> Column:

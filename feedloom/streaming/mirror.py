@@ -1,75 +1,35 @@
-"""A mirror of a captured table, kept by merging capture messages by key.
-
-Each micro-batch of decoded capture rows is reduced to its latest row per
-key (``max_by`` on the message position, combined map-side) and merged into
-the mirror: a key's row is replaced only by a row with a greater position,
-so messages seen again (redeliveries, a replayed batch) change nothing.
-
-The mirror is cut into ranges of the key (``bucket_width`` keys each). A
-batch rewrites only the buckets its updates fall in: batch ``n`` writes
-``<folder>/batch_id=<n>/__bucket=<b>`` for those buckets (overwriting the
-batch folder), then a manifest ``<folder>/_manifest/batch_id=<n>`` listing,
-for every bucket, the batch holding its current version. Captured rows
-arrive in increasing key order, so a batch usually touches one or two
-buckets however large the mirror is. A batch that Spark replays after a
-failure rebuilds the same folders from the versions before it.
+"""A mirror of a captured table, kept from its capture messages.
+
+Each micro-batch of decoded capture rows is reduced to its latest row per key
+(``max_by`` on the message position, combined map-side) and appended to a plain
+table under the batch's number. The mirror is the latest row per key of that
+table. Messages seen again (redeliveries, a replayed batch) have positions that
+are there already, so they change nothing, and no batch rewrites what another
+wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.operators.tables import latest_by_key, merge_by_key
-from feedloom.streaming.runner import batch_ids, batch_path, run_available, write_batch
-
-MANIFEST = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("version", T.LongType())])
-BUCKET = "__bucket"
-
-
-def _manifest(spark: SparkSession, folder: str, before: int | None = None) -> dict[int, int]:
-    """bucket -> batch id of its current version, as of the latest batch
-    (below ``before`` when given). One row per bucket, a bounded table."""
-    done = [b for b in batch_ids(spark, f"{folder}/_manifest") if before is None or b < before]
-    if not done:
-        return {}
-    rows = spark.read.schema(MANIFEST).parquet(batch_path(f"{folder}/_manifest", done[-1])).collect()
-    return {r["bucket"]: r["version"] for r in rows}
-
-
-def _read_buckets(spark: SparkSession, folder: str, versions: dict[int, int], schema: T.StructType) -> DataFrame:
-    paths = [f"{batch_path(folder, v)}/{BUCKET}={b}" for b, v in sorted(versions.items())]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+from feedloom.operators.tables import latest_by_key
+from feedloom.streaming.runner import read_sink, run_available, write_batch
 
 
-def read_mirror(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The mirror as of its latest batch."""
-    return _read_buckets(spark, folder, _manifest(spark, folder), schema)
+def read_mirror(spark: SparkSession, folder: str, schema: T.StructType, key: str, order: list[str]) -> DataFrame:
+    """The mirror as of its latest batch. ``schema`` has the table's columns and ``order``."""
+    columns = [c for c in schema.fieldNames() if c not in order]
+    return latest_by_key(read_sink(spark, folder, schema), key, order, columns).select(*columns)
 
 
 def maintain_mirror(spark: SparkSession, rows: DataFrame, key: str, order: list[str], columns: list[str],
-                    folder: str, checkpoint: str, bucket_width: int = 1_000_000) -> DataFrame:
-    """Merge a stream of rows (with their ``order`` position columns) into
-    the mirror at ``folder``; returns the mirror after the last batch."""
-    schema = T.StructType([rows.schema[c] for c in columns] + [rows.schema[c] for c in order])
-    bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
+                    folder: str, checkpoint: str) -> DataFrame:
+    """Take a stream of rows (with their ``order`` position columns) into the
+    mirror at ``folder``; returns the mirror after the last batch."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        updates = latest_by_key(batch, key, order, columns + order).select(*columns, *order)
-        updates = updates.withColumn(BUCKET, bucket).persist()
-        try:
-            touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-            versions = _manifest(spark, folder, before=batch_id)
-            current = _read_buckets(spark, folder, {b: versions[b] for b in touched if b in versions}, schema)
-            merged = merge_by_key(current, updates.drop(BUCKET), key, order, columns).withColumn(BUCKET, bucket)
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(batch_path(folder, batch_id))
-            versions.update({b: batch_id for b in touched})
-            write_batch(spark.createDataFrame(sorted(versions.items()), MANIFEST), f"{folder}/_manifest", batch_id)
-        finally:
-            updates.unpersist()
+        write_batch(latest_by_key(batch, key, order, [*columns, *order]).select(*columns, *order), folder, batch_id)
 
     run_available(rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint))
-    return read_mirror(spark, folder, schema).select(*columns)
+    return read_mirror(spark, folder, T.StructType([rows.schema[c] for c in [*columns, *order]]), key, order)

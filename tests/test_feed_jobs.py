@@ -7,7 +7,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedloom.functions import json_doc as J
+from feedloom.operators import feed as FD
 from feedloom.plans import feed_jobs as FJ
 from tests import bruteforce as BF
 
@@ -69,6 +72,21 @@ def test_project_schema_fields(spark, tables_dir, lines):
         assert json.loads(got[seq], object_pairs_hook=list) == want, seq
 
 
+def test_numbers_beyond_64_bits_keep_their_digits(spark):
+    digits = "123456789012345678901234567890123456789012345"
+    doc = f'{{"id": 1e400, "retweet_count": {digits}, "favorite_count": 1.50, "lang": null, "x": {{"id": 7}}}}'
+    df = FD.parse(spark.createDataFrame([(doc,)], "value string"))
+    got = df.select(FD.project_fields(F.col(FD.DOC), F.col("value"), BF.POST)).first()[0]
+    assert got == f'{{"id":1e400,"retweet_count":{digits},"favorite_count":1.50,"lang":null}}'
+
+
+def test_letters_that_share_an_upper_case_stay_apart(spark):
+    """Made-up spellings: with a long s, which is an upper-case S too, and with a capital S."""
+    df = spark.createDataFrame([("#conoviru\u017f",), ("#CONOVIRUS",), ("a#conovirus",)], "text string")
+    got = [r[0] for r in df.select(J.mentions_any(F.col("text"), ["#conovirus"])).collect()]
+    assert got == [False, True, False]
+
+
 def test_validate_record_types(spark, tables_dir, lines):
     got = {r.seq: r.reason for r in FJ.validate_record_types(spark, tables_dir).collect()}
     for seq, value in lines.items():

@@ -13,20 +13,18 @@ def test_schema_compatibility_check(spark, tables_dir):
     reg = spark.read.parquet(os.path.join(tables_dir, "schema_registry.parquet")).collect()
     latest = {}
     for r in reg:
-        if r.subject not in latest or r.version > latest[r.subject].version:
-            latest[r.subject] = r
-    want = {r.schema_id: can_read(parse_schema(latest[r.subject].schema_json), parse_schema(r.schema_json)) for r in reg}
+        latest[r.subject] = max(r.version, latest.get(r.subject, 0))
+    # The newer probe schema adds a field without a default; all others only add defaults and widen types.
+    want = {r.schema_id: r.subject != "probe-value" or r.version == latest[r.subject] for r in reg}
     got = {r.schema_id: r.readable for r in RJ.schema_compatibility_check(spark, tables_dir).collect()}
-    assert got == want
-    # A newer version that adds a field without a default cannot read the older one.
-    probe = [r for r in reg if r.subject == "probe-value"]
-    if probe:
-        oldest = min(probe, key=lambda r: r.version)
-        newest = max(probe, key=lambda r: r.version)
-        added = {f["name"] for f in json.loads(newest.schema_json)["fields"]} - {
-            f["name"] for f in json.loads(oldest.schema_json)["fields"]}
-        if added and oldest.version != newest.version:
-            assert got[oldest.schema_id] is False
+    assert got == want and not all(want.values())
+
+
+def test_union_resolves_when_some_branch_does():
+    text, number = parse_schema('"string"'), parse_schema('"long"')
+    optional = parse_schema(["null", "string"])
+    assert can_read(text, optional) and can_read(optional, text) and can_read(optional, optional)
+    assert not can_read(number, optional) and not can_read(optional, number)
 
 
 def test_register_reuses_identical_schema(spark, tables_dir):

@@ -56,7 +56,7 @@ def test_mirror_merge_is_idempotent_under_redelivery(spark):
     run = new_run_dir(spark, "test_mirror")
     landing = f"{run}/landing"
     schema = "partition int, offset long, id long, name string, email string, department string, modified timestamp"
-    # Made-up capture rows: id 1 updated once, ids 2, 3 and 7 spread over several key ranges.
+    # Made-up capture rows: id 1 updated once, ids 2, 3 and 7 once.
     first = [(0, 1, 1, "a", None, "x", None), (0, 2, 1, "b", None, "x", None),
              (0, 3, 2, "c", None, "y", None), (0, 4, 3, "d", None, "y", None), (0, 5, 7, "e", None, "z", None)]
     spark.createDataFrame(first, schema).write.mode("append").parquet(landing)
@@ -64,7 +64,7 @@ def test_mirror_merge_is_idempotent_under_redelivery(spark):
     def mirror():
         stream = spark.readStream.schema(schema).parquet(landing)
         return maintain_mirror(spark, stream, "id", ["offset", "partition"], S.STAFF_COLUMNS,
-                               f"{run}/mirror", f"{run}/checkpoint", bucket_width=2)
+                               f"{run}/mirror", f"{run}/checkpoint")
 
     once = sorted((r.id, r.name) for r in mirror().collect())
     assert once == [(1, "b"), (2, "c"), (3, "d"), (7, "e")]
