@@ -42,7 +42,7 @@ def _words(column: pa.Array) -> tuple[np.ndarray, tokens.Words]:
     return data, tokens.Words(data, offsets, _WORD)
 
 
-def window_set(items: list[tuple[str, str]], window: int = WINDOW) -> dict[int, tuple[np.ndarray, dict]]:
+def window_set(items: list[tuple[str | None, str]], window: int = WINDOW) -> dict[int, tuple[np.ndarray, dict]]:
     """By window length, the sorted hashes of all windows and, by the
     window's words, the items that hold it."""
     found: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
@@ -56,7 +56,7 @@ def window_set(items: list[tuple[str, str]], window: int = WINDOW) -> dict[int,
         n = min(window, stop - start)
         hashes[n].update(tokens.sequence_hashes(words.hashes[start:stop], n).tolist())
         for i in range(start, stop - n + 1):
-            found[n][b" ".join(texts[i : i + n])].add(item)
+            found[n][b" ".join(texts[i : i + n])] |= {item} - {None}
     return {n: (np.array(sorted(hashes[n]), np.uint64), dict(found[n])) for n in found}
 
 
@@ -127,11 +127,11 @@ def find_passages(
     Words are runs of letters, digits and non-ASCII characters; ASCII case is
     ignored. A window is ``window`` consecutive words of an item, or all words
     of a shorter one. A null text has no words and stays null; an item without
-    words or id matches nothing; an empty benchmark leaves every text as it
+    words matches nothing; one without an id counts, but is not listed; an empty benchmark leaves every text as it
     is. Every other column is passed on, but a column ``found`` is replaced.
     """
     docs = docs.drop("found")
-    items = benchmark.select(F.col(item_id).cast("string").alias("i"), F.col(item_text).alias("t")).dropna()
+    items = benchmark.select(F.col(item_id).cast("string").alias("i"), F.col(item_text).alias("t")).dropna(subset=["t"])
     size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     result = None

@@ -267,8 +267,8 @@ def with_repeats(docs: DataFrame, doc_id: str, text: str, unit: Unit, find: Find
     runs = _with_tokens(texts, text, found.where("wide is not null"), unit)
     compared = _compared(runs, unit, find)
     whole = found.where("wide is null").select("doc", "start", (F.col("start") + F.col("n") + (unit.window - 1)).cast("int").alias("end"))
-    spans = whole.union(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
-    return docs.drop("repeats").hint("merge").join(spans, F.col(doc_id).cast("long") == F.col("doc"), "left").drop("doc")
+    spans = whole.union(compared).groupBy(F.col("doc").alias("__doc")).agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+    return docs.drop("repeats").hint("merge").join(spans, F.col(doc_id).cast("long") == F.col("__doc"), "left").drop("__doc")
 
 
 def spans_of(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

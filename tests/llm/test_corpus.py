@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import chat, decontaminate, fingerprints, language, mixing, near_dedup, passages, run_index, tokens, toxicity, warc
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, repeats string, found string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, repeats string, found string, doc string"
 
 
 def _texts() -> list[str | None]:
@@ -38,8 +38,8 @@ def texts():
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    """Two columns carry names that the operators use themselves."""
-    rows = [(i, t, "en" if i % 3 else None, f"s{i % 2}", len(t or ""), "mine", "mine") for i, t in enumerate(texts)]
+    """Three columns carry names that the operators use themselves."""
+    rows = [(i, t, "en" if i % 3 else None, f"s{i % 2}", len(t or ""), "mine", "mine", "mine") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
 
 
@@ -139,7 +139,7 @@ def test_bitmaps_never_differ_more_than_their_sets(size):
 
 @pytest.mark.parametrize("block_bytes", [16_000_000, 200])
 def test_benchmark_passages(spark, docs, texts, block_bytes):
-    items = [(1, texts[0]), (2, " ".join(texts[31].split()[20:40]).upper().replace("É", "é")), (3, "ab"), (4, None), (None, "ab"), (5, "...")]
+    items = [(1, texts[0]), (2, " ".join(texts[31].split()[20:40]).upper().replace("É", "é")), (3, "ab"), (4, None), (None, "ab"), (None, " ".join(texts[3].split()[:12])), (5, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     split = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower())
     for row in decontaminate.find_passages(docs, benchmark, block_bytes=block_bytes).collect():
@@ -147,11 +147,11 @@ def test_benchmark_passages(spark, docs, texts, block_bytes):
         for item, text in items:
             sought = split(text)
             n = min(10, len(sought))
-            for i in range(len(sought) - n + 1 if n and item else 0):
+            for i in range(len(sought) - n + 1 if n else 0):
                 for j in range(len(words) - n + 1):
                     if words[j : j + n] == sought[i : i + n]:
                         hit.update(range(j, j + n))
-                        held.add(str(item))
+                        held |= {str(item)} if item else set()
         found = {i for a, b in zip(row.found.hit_starts, row.found.hit_ends) for i in range(a, b)}
         assert (row.found.n_words, found, row.found["items"]) == (len(words), hit, sorted(held))
         assert split(row.found.clean_text) == [w for i, w in enumerate(words) if i not in hit]
