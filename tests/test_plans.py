@@ -32,9 +32,8 @@ def test_generated_ids_do_not_use_a_single_task_over_the_rows(spark, tables_dir)
     lines = plan.split("\n")
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            # Only the per-range totals (one row per range) are gathered in one place.
-            assert re.search(r"HashAggregate\(keys=\[__range#\d+\]", lines[i + 1])
-    assert re.search(r"windowspecdefinition\(__range#\d+, load_seq", plan)
+            # Only the tasks' totals (one row per task) are gathered in one place.
+            assert re.search(r"HashAggregate\(keys=\[__part#\d+\]", lines[i + 1])
 
 
 def test_first_messages_is_a_top_k(spark, tables_dir):

@@ -186,8 +186,12 @@ def test_assign_ids_across_ranges(spark):
         new = top + 1 if i is None else i
         top = max(top, new)
         want[seq] = new
-    df = spark.createDataFrame(rows, "load_seq long, id long")
-    got = {r.load_seq: r.assigned_id for r in assign_ids(df, "load_seq", "id", base, ranges=7).collect()}
+    own = spark.newSession()  # several ranges, and several batches in each
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    rng.shuffle(rows)
+    df = own.createDataFrame(rows, "load_seq long, id long").repartition(3)
+    got = {r.load_seq: r.assigned_id for r in assign_ids(df, "load_seq", "id", base).collect()}
     assert got == want
 
 
