@@ -2,9 +2,10 @@
 
 JSON is written by ``to_json`` and read through VARIANT, which keeps the JSON
 types that ``from_json`` would convert. Avro is encoded
-(``functions.avro_binary``) and decoded (``functions.avro_arrow``) over Arrow batches: one pass over the messages decodes every writer
-schema a topic carries, each row with the schema its header names, and the
-result is then conformed to a reader schema with column expressions.
+(``functions.avro_binary``) and decoded (``functions.avro_arrow``) over Arrow
+batches: one pass over the messages decodes every writer schema a topic
+carries, each row with the schema its header names, and the result is then
+conformed to a reader schema with column expressions.
 """
 
 from __future__ import annotations
