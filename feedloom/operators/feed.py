@@ -91,16 +91,26 @@ def post_time(doc: Column, key: str = "created_at") -> Column:
     return F.try_to_timestamp(F.when(rest != "", rest), F.lit(_TIME))
 
 
+def hour_start(seconds: Column) -> Column:
+    """The start of the UTC hour that a time, in seconds since 1970, lies in."""
+    return F.timestamp_seconds(F.floor(seconds / 3600) * 3600)
+
+
+def integer_member(obj: Column, key: str) -> Column:
+    """The member when it is a 64-bit integer, else null."""
+    m = J.member(obj, key)
+    return F.when(J.is_integer(m), F.try_variant_get(m, "$", "bigint"))
+
+
 def term_mentions(df: DataFrame, terms: list[str]) -> DataFrame:
     """What each mention of a term counts for: ``hour`` (the UTC hour of the post), ``term``, ``kind``
     (``post`` or ``account``) and ``value``, its id. Posts without an integer id, a text or
     a time count for nothing, accounts without an integer id are left out."""
     doc = F.col(DOC)
-    number = lambda v: F.when(J.is_integer(v), F.try_variant_get(v, "$", "bigint"))
-    account = number(F.try_variant_get(doc, "$.user.id", "variant"))
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds(post_time(doc)) / 3600) * 3600)
+    account = integer_member(J.member(doc, "user"), "id")
+    hour = hour_start(F.unix_seconds(post_time(doc)))
     mentioned = F.array_compact(F.array(*[F.when(mentions(doc, [t]), F.lit(t)) for t in terms]))
-    posts = df.select(number(J.member(doc, "id")).alias("id"), account.alias("account"), hour.alias("hour"), mentioned.alias("terms"))
+    posts = df.select(integer_member(doc, "id").alias("id"), account.alias("account"), hour.alias("hour"), mentioned.alias("terms"))
     posts = posts.where("id IS NOT NULL AND hour IS NOT NULL").select("hour", F.explode("terms").alias("term"), "id", "account")
     values = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value")) for kind, c in (("post", "id"), ("account", "account"))])
     return posts.select("hour", "term", F.inline(values)).where("value IS NOT NULL")
