@@ -45,6 +45,9 @@ CAPTURE_TOPIC = CAPTURE_PREFIX + STAFF_TABLE
 # producer writes (subject feed-avro-value, version 1).
 POST_WRITER_SCHEMA_ID = 1
 
+# When the relational tables were exported.
+TABLES_READ_AT = "2020-06-01 00:00:00+00:00"
+
 STAFF_TYPES = {"id": "bigint", "name": "string", "email": "string", "department": "string", "modified": "timestamp"}
 STAFF_COLUMNS = list(STAFF_TYPES)
 STAFF_RULES = TableRules(

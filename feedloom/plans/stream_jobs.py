@@ -10,15 +10,19 @@ new), and returns the content of its output table.
 
 from __future__ import annotations
 
+import json
 import math
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions.avro_schema import parse_schema
+from feedloom.functions.scan import cut_lineage
 from feedloom.operators import feed as FD
 from feedloom.operators import records as R
+from feedloom.operators.tables import apply_inserts
 from feedloom.plans import settings as S
 from feedloom.plans import table_jobs as TJ
 from feedloom.plans.feed_jobs import post_schema
@@ -31,11 +35,12 @@ from feedloom.sources.topics import ENVELOPE, ENVELOPE_COLUMNS, stream_topics
 from feedloom.streaming import capture as CP
 from feedloom.streaming import consume as CS
 from feedloom.streaming import tally as TL
-from feedloom.streaming.publish import FeedTopic, publish_batches, publish_feed, publish_text_files, read_messages
+from feedloom.streaming import withdrawals as WD
+from feedloom.streaming.publish import FeedTopic, publish_batches, publish_feed, publish_text_files, read_messages, retry_refusals
 from feedloom.sinks.tables import save_table
 from feedloom.sinks.text import stream_lines
 from feedloom.streaming.mirror import maintain_mirror
-from feedloom.streaming.runner import BATCH_COLUMN, batch_ids, exists, read_sink, run_available, stream_sink, write_batch
+from feedloom.streaming.runner import BATCH_COLUMN, batch_ids, exists, read_sink, run_available, stream_sink, write_batch, write_batches
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs
 # whose final content has a plain relational form.
@@ -164,6 +169,28 @@ def delivery_progress(spark: SparkSession, tables_dir: str, state: str | None =
     return rows.select(F.date_from_unix_date(BATCH_COLUMN).alias("day"), *PROGRESS.fieldNames())
 
 
+def posts_after_deletions(spark: SparkSession, tables_dir: str, terms: list[str] | None = None,
+                          state: str | None = None) -> DataFrame:
+    """Tracked posts of the feed without those that a delete notice withdraws, whether
+    the notice comes before or after its post."""
+    run = state or new_run_dir(spark, "posts_after_deletions")
+    WD.keep_posts(spark, _feed_path(tables_dir), S.POST_NAMES, terms or S.DEFAULT_TERMS, f"{run}/tables/posts", f"{run}/checkpoints/posts")
+    posts = R.decode_json(WD.read_posts(spark, f"{run}/tables/posts"), "value", S.POST_SCHEMA, [])
+    return posts.select("id", *[c for c in S.POST_NAMES if c != "id"])
+
+
+def retry_refused_lines(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Feed lines quarantined for a value of the wrong type, tried again under the latest post
+    schema; those that fit now are published and leave the quarantine. A second call
+    with the same ``state`` tries only lines that came since or still don't fit."""
+    run = state or new_run_dir(spark, "retry_refused_lines")
+    topic = avro_topic(spark, tables_dir, run)
+    publish_feed(spark, _feed_path(tables_dir), [topic], f"{run}/checkpoints/publish")
+    latest = RG.latest_schema(read_table(spark, tables_dir, S.REGISTRY_TABLE), RG.value_subject(S.AVRO_TOPIC))
+    upgraded = replace(topic, schema=latest.avro, schema_id=latest.schema_id)
+    return retry_refusals(spark, read_feed(spark, _feed_path(tables_dir)), upgraded).select(F.col("offset").alias("seq"), "value")
+
+
 # --- topics to tables --------------------------------------------------------------------
 
 
@@ -288,8 +315,12 @@ def capture_sink(folder: str, schema: dict, schema_id: int, topic: str, offset_c
 def _capture_staff(spark: SparkSession, tables_dir: str, run: str, source: TableSource,
                    interval: str, rows_folder: str | None = None) -> str:
     """Poll staff rows above the captured mark into the run's capture topic."""
-    start = TJ.capture_mark(spark, tables_dir)
     staff_schema = TJ.derived_schema(read_table(spark, tables_dir, S.STAFF_TABLE), S.STAFF_TABLE)
+    return _capture_above(spark, TJ.capture_mark(spark, tables_dir), staff_schema, run, source, interval, rows_folder)
+
+
+def _capture_above(spark: SparkSession, start: int, staff_schema: dict, run: str, source: TableSource,
+                   interval: str, rows_folder: str | None = None) -> str:
     topic_folder = f"{run}/topics/{S.CAPTURE_TOPIC}"
     sink = capture_sink(topic_folder, staff_schema, TJ.CAPTURE_SCHEMA_ID, S.CAPTURE_TOPIC, "id", rows_folder)
     tables = {S.STAFF_TABLE: CP.Captured(source, "id", start, sink)}
@@ -348,6 +379,52 @@ def load_and_capture(spark: SparkSession, tables_dir: str, interval: str = "1 se
     return CP.read_rows(spark, rows, STAFF_SCHEMA)
 
 
+LOADED_ROWS = T.StructType([
+    T.StructField("load_seq", T.LongType()), T.StructField("id", T.LongType()), T.StructField("captured", T.BooleanType()),
+    T.StructField(BATCH_COLUMN, T.IntegerType()),
+])
+
+
+def capture_growing_table(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Submitted rows loaded into the staff table day by day, with a capture by id after each
+    load: which loaded rows it delivers, and which it misses because their id is
+    not above the mark. A later call with the same ``state`` loads the days that have come since.
+
+    All days are applied in one pass, in the order of day and statement. Each day's rows,
+    refusals, messages and mark get a batch of their own, the mark last: a
+    day without a mark is loaded again.
+    """
+    run = state or new_run_dir(spark, "capture_growing_table")
+    appended, topic, marks = f"{run}/tables/staff_appended", f"{run}/topics/{S.CAPTURE_TOPIC}", f"{run}/marks"
+    done = batch_ids(spark, marks)
+    staff = read_table(spark, tables_dir, S.STAFF_TABLE).select(*S.STAFF_COLUMNS)
+    earlier = read_sink(spark, appended, T.StructType([*STAFF_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.IntegerType())]))
+    table = staff.unionByName(earlier.where(F.col(BATCH_COLUMN).isin(done)).drop(BATCH_COLUMN))
+    top = table.agg(F.max("id")).first()[0]
+    day = F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")  # since 1970
+    loads = read_table(spark, tables_dir, S.INSERTS_TABLE).withColumn(BATCH_COLUMN, day).where(~F.col(BATCH_COLUMN).isin(done))
+    loads = loads.withColumn("statement", F.struct(BATCH_COLUMN, "load_seq"))
+    result = apply_inserts(loads, table.select("id"), top or 0, S.STAFF_RULES, "statement", [*S.STAFF_COLUMNS, "load_seq", BATCH_COLUMN])
+    accepted = cut_lineage(result.accepted)
+    # A row per day.
+    highest = loads.select(BATCH_COLUMN).distinct().join(accepted.groupBy(BATCH_COLUMN).agg(F.max("id").alias("top")), BATCH_COLUMN, "left")
+    so_far = lambda last: F.greatest(F.lit(top), F.max("top").over(Window.orderBy(BATCH_COLUMN).rowsBetween(Window.unboundedPreceding, last)))
+    days = cut_lineage(highest.select(BATCH_COLUMN, so_far(-1).cast("bigint").alias("lo"), so_far(0).cast("bigint").alias("hi")))
+    rows = accepted.join(F.broadcast(days), BATCH_COLUMN).withColumn("captured", F.coalesce(F.col("id") > F.col("lo"), F.lit(True)))
+    schema = parse_schema(TJ.derived_schema(staff, S.STAFF_TABLE))
+    messages = R.encode_avro(rows.where("captured"), schema, "value", TJ.CAPTURE_SCHEMA_ID).select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(S.CAPTURE_TOPIC).alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), BATCH_COLUMN,
+    )
+    write_batches(result.refused.select("statement.*", "rule"), f"{run}/refused/{S.STAFF_TABLE}")
+    write_batches(rows.select(*S.STAFF_COLUMNS, BATCH_COLUMN), appended)
+    write_batches(messages, topic)
+    write_batches(rows.select(*LOADED_ROWS.fieldNames()), f"{run}/loads")
+    write_batches(days, marks)
+    loaded = read_sink(spark, f"{run}/loads", LOADED_ROWS)
+    return loaded.select("load_seq", "id", F.date_from_unix_date(BATCH_COLUMN).alias("loaded_on"), "captured")
+
+
 def publish_json_topic(spark: SparkSession, tables_dir: str, topic: str = "staff-json") -> DataFrame:
     """Staff rows appended as JSON messages to a one-partition topic table
     (offset from ``id``, time from ``modified``)."""
@@ -409,3 +486,22 @@ def table_to_text_file(spark: SparkSession, tables_dir: str, interval: str = "1
     new = stream_sink(spark, folder, ENVELOPE)
     lines = _text_lines(_decoded_stream(spark, tables_dir, earlier.unionByName(new)))
     return stream_lines(spark, lines, f"{run}/text", f"{run}/checkpoints/text")
+
+
+def seeded_table_to_text_file(spark: SparkSession, tables_dir: str, interval: str = "1 second") -> DataFrame:
+    """The whole way from nothing: the staff table created and filled from the submitted rows, captured
+    into its topic, and the topic written as text lines.
+
+    The table's id is an unsigned 64-bit number, which databases hand out as
+    DECIMAL(20,0); one beyond the signed range fails the capture."""
+    run = new_run_dir(spark, "seeded_table_to_text_file")
+    result = TJ.load(spark, tables_dir, empty=True)
+    table = TableSource(S.STAFF_TABLE, path=f"{run}/tables/{S.STAFF_TABLE}")
+    save_table(result.accepted.withColumn("id", F.col("id").cast("decimal(20,0)")), table, "overwrite")
+    save_table(result.refused, TableSource("refused", path=f"{run}/refused/{S.STAFF_TABLE}"), "overwrite")
+    registered = RG.schemas_by_id(read_table(spark, tables_dir, S.REGISTRY_TABLE), [TJ.CAPTURE_SCHEMA_ID])
+    # Nothing was captured before: the first mark is below every id.
+    start = (table.min_value(spark, "id") or 1) - 1
+    folder = _capture_above(spark, start, json.loads(registered[TJ.CAPTURE_SCHEMA_ID].text), run, table, interval)
+    lines = stream_lines(spark, _text_lines(_decoded_stream(spark, tables_dir, stream_sink(spark, folder, ENVELOPE))), f"{run}/text", f"{run}/checkpoints/text")
+    return lines.select(F.regexp_extract("line", r"^Struct\{id=(-?[0-9]+)", 1).cast("bigint").alias("id"), "line")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.avro_schema import parse_schema, record_schema_for
@@ -237,20 +237,52 @@ def capture_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
                         columns=[c for c in S.STAFF_COLUMNS if c != "id"])
 
 
-def captured_state(messages: DataFrame, writers: dict, columns: dict[str, str], key: str = "id") -> DataFrame:
-    """What a capture topic says about each key: the ``row`` of its last message, null if that removed it.
+def captured_changes(messages: DataFrame, writers: dict, columns: dict[str, str], key: str = "id") -> DataFrame:
+    """What each message of a capture topic says: its ``key``, place (``at``) and ``timestamp``, and the
+    ``row`` it sets, null if it removes the key.
 
     A message without a value removes the key that its own key names in decimal
     digits. Other messages that can't be decoded say nothing."""
-    decoded = R.decode_framed(messages, "value", writers, ["key", "partition", "offset"])
-    fields = decoded.df.select("key", "partition", "offset", decoded.fault, decoded.schema_id, *R.by_name(decoded, columns))
+    decoded = R.decode_framed(messages, "value", writers, ["key", "partition", "offset", "timestamp"])
+    fields = decoded.df.select("key", "partition", "offset", "timestamp", decoded.fault, decoded.schema_id, *R.by_name(decoded, columns))
     row = F.when(F.col(decoded.schema_id).isNotNull(), F.struct(*[c for c in columns if c != key]))
     named = F.col("key").cast("string").try_cast("bigint")
     removed = F.when(named.cast("string") == F.col("key").cast("string"), named)
     said = fields.where(F.col(decoded.fault).isNull()).select(
-        F.when(row.isNotNull(), F.col(key)).otherwise(removed).alias(key), F.struct("offset", "partition").alias("at"), F.struct(row.alias("row")).alias("said")
+        F.when(row.isNotNull(), F.col(key)).otherwise(removed).alias(key), F.struct("offset", "partition").alias("at"), "timestamp", row.alias("row")
     )
-    return said.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by("said", "at").alias("said")).select(key, "said.row")
+    return said.where(F.col(key).isNotNull())
+
+
+def captured_state(messages: DataFrame, writers: dict, columns: dict[str, str], key: str = "id") -> DataFrame:
+    """What a capture topic says about each key: the ``row`` of its last message, null if that removed it."""
+    said = captured_changes(messages, writers, columns, key).withColumn("said", F.struct("row"))
+    return said.groupBy(key).agg(F.max_by("said", "at").alias("said")).select(key, "said.row")
+
+
+def row_versions(changes: DataFrame, table: DataFrame, read_at: str, key: str = "id") -> DataFrame:
+    """Every version of each key's row (``version``, from 1) with the time it held, from its captured
+    ``changes`` and then the ``table`` as read at ``read_at``. A message that repeats the
+    row as it is starts no version. One key's changes are sorted in one task, on disk if need be."""
+    now = table.select(key, F.struct(*[c for c in table.columns if c != key]).alias("row"))
+    gone = changes.select(key).distinct().join(now, key, "left_anti").withColumn("row", F.lit(None).cast(now.schema["row"].dataType))
+    last = now.unionByName(gone).select(key, F.lit(None).cast(changes.schema["at"].dataType).alias("at"), F.lit(read_at).cast("timestamp").alias("timestamp"), "row")
+    in_order = Window.partitionBy(key).orderBy(F.col("at").asc_nulls_last())
+    changed = changes.unionByName(last).withColumn("before", F.lag("row").over(in_order)).where(~F.col("row").eqNullSafe(F.col("before")))
+    versions = changed.select(
+        key, F.count("row").over(in_order).cast("int").alias("version"), "row",
+        F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(in_order).alias("valid_to"),
+    )
+    return versions.where("row IS NOT NULL").select(key, "version", "row.*", "valid_from", "valid_to")
+
+
+def captured_row_history(spark: SparkSession, tables_dir: str, read_at: str = S.TABLES_READ_AT) -> DataFrame:
+    """Every version a captured staff row has had and the time it held, so that the table can be
+    read as of any moment. Times of the rows compare in whole milliseconds."""
+    messages = read_topics(spark, table_path(tables_dir, S.TOPIC_TABLE), topics=[S.CAPTURE_TOPIC])
+    changes = captured_changes(messages, registered_writers(spark, tables_dir), S.STAFF_TYPES)
+    staff = _staff(spark, tables_dir).select(*S.STAFF_COLUMNS).withColumn("modified", F.timestamp_millis(F.unix_millis("modified")))
+    return row_versions(changes, staff, read_at)
 
 
 def out_of_step(table: DataFrame, captured: DataFrame, key: str = "id") -> DataFrame:
