@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import os
@@ -247,13 +248,46 @@ def test_warc_round_trip(spark, tmp_path):
 
 def test_damaged_warc():
     """The digest is deliberately wrong, then the file is cut short."""
-    good = warc.record("1", "u", b"text", warc.payload_digest(b"text"), 4, None)
+    made = lambda digest: warc.record("1", "u", b"text", warc.payload_digest(digest), 4, None, "2020-01-01T00:00:00Z")
+    good = made(b"text")
     assert [b for _, b in warc.read_records(io.BytesIO(good * 2))] == [b"text"] * 2
-    for bad in (warc.record("1", "u", b"text", warc.payload_digest(b"other"), 4, None), good[:-9]):
+    for bad in (made(b"other"), good[:-9]):
         with pytest.raises(ValueError):
             list(warc.read_records(io.BytesIO(bad)))
 
 
+def _foreign(kind, block, *fields):
+    head = "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"Content-Length: {len(block)}", *fields])
+    return gzip.compress(f"{head}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+
+def test_warc_of_other_writers(spark, tmp_path):
+    """Made-up records as crawlers write them: without an address or digest, with digests of the HTTP body, in pieces or cut off."""
+    sha1 = warc.payload_digest(b"body text")
+    page, http = "WARC-Target-URI: http://a.example/", "content-type: application/http; msgtype=response"
+    head = b"HTTP/1.1 200 OK\r\nServer: x\r\n"
+    chunks = b"5\r\nbody \r\n4;x=y\r\ntext\r\n0\r\n\r\n"
+    chunked = head + b"Transfer-Encoding: chunked\r\n\r\n" + chunks
+    records = [
+        _foreign("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields", "WARC-Record-ID: <urn:uuid:1>"),
+        _foreign("request", b"GET / HTTP/1.1\r\n\r\n", page, "Content-Type: application/http;\r\n msgtype=request"),
+        _foreign("response", head + b"\r\nbody text", page, http, f"WARC-Payload-Digest: sha1:{sha1}"),
+        _foreign("response", head + b"\r\nbody text", page, http),
+        _foreign("response", chunked, page, http, f"WARC-Payload-Digest: sha1:{sha1}"),
+        _foreign("response", chunked, page, http, f"WARC-Payload-Digest: sha256:{hashlib.sha256(chunks).hexdigest()}"),
+        _foreign("response", head + b"\r\nbody", page, http, f"WARC-Payload-Digest: sha1:{sha1}", "WARC-Truncated: length"),
+        _foreign("revisit", head + b"\r\n", page, http, f"WARC-Payload-Digest: sha1:{sha1}", "WARC-Refers-To: <urn:uuid:3>"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
+    got = warc.read_archives(spark.createDataFrame([(str(tmp_path / "a.warc.gz"),)], "path string")).collect()
+    payloads = [b"software: x\r\n", b"", *[b"body text"] * 4, b"body", None]
+    assert [r.payload if r.payload is None else bytes(r.payload) for r in got] == payloads
+    assert [r.url for r in got] == [None] + ["http://a.example/"] * 7
+    assert got[0].page_id == "urn:uuid:1" and got[7].refers_to == "urn:uuid:3" and got[3].payload_digest == sha1
+    with pytest.raises(ValueError, match="wrong digest"):
+        list(warc.read_records(io.BytesIO(_foreign("response", head + b"\r\nbody", page, http, f"WARC-Payload-Digest: sha1:{sha1}"))))
+
+
 def test_entropy_and_fingerprints(texts):
     data = np.frombuffer("".join(t or "" for t in texts).encode()[:3000], np.uint8)
     for i, level in list(enumerate(fingerprints.entropy_levels(data)))[::97]:
