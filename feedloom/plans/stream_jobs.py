@@ -26,7 +26,7 @@ from feedloom.operators.tables import apply_inserts
 from feedloom.plans import settings as S
 from feedloom.plans import table_jobs as TJ
 from feedloom.plans.feed_jobs import post_schema
-from feedloom.plans.topic_jobs import writer_schemas
+from feedloom.plans.topic_jobs import registered_writers, writer_schemas
 from feedloom.session import new_run_dir
 from feedloom.sources import registry as RG
 from feedloom.sources.feed import read_feed, stream_feed
@@ -463,8 +463,7 @@ def _text_lines(decoded_rows: DataFrame) -> DataFrame:
 
 def _decoded_stream(spark: SparkSession, tables_dir: str, msgs: DataFrame) -> DataFrame:
     """Decodable capture messages as table rows with their position."""
-    writers = writer_schemas(spark, tables_dir, RG.value_subject(S.CAPTURE_TOPIC))
-    d = R.decode_framed(msgs, "value", writers, ["partition", "offset"])
+    d = R.decode_framed(msgs, "value", registered_writers(spark, tables_dir), ["partition", "offset"])
     return R.decoded_rows(d).select("partition", "offset", *R.by_name(d, S.STAFF_TYPES))
 
 

@@ -246,7 +246,7 @@ def decoded_capture(spark: SparkSession, tables_dir: str, topic: str = S.CAPTURE
                     columns: dict[str, str] = S.STAFF_TYPES) -> DataFrame:
     """Decodable messages of a capture topic as typed table rows with their
     position (partition, offset, then the table's ``columns``)."""
-    d = _decode_topic(spark, tables_dir, topic)
+    d = R.decode_framed(_topics(spark, tables_dir, topics=[topic]), "value", registered_writers(spark, tables_dir), POSITION)
     return R.decoded_rows(d).select(*POSITION, *R.by_name(d, columns))
 
 
