@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -185,6 +187,25 @@ def test_publish_restart_neither_loses_nor_repeats(spark):
     assert [(r.seq, r.reason) for r in read_refusals(spark, topic).collect()] == [(3, "not_json")]
 
 
+def test_checked_lines_hold_only_what_is_published(spark, data_root):
+    """Made-up posts, each with a long member that no message takes."""
+    from feedloom.streaming.publish import checked, messages_and_refusals
+
+    post = {"created_at": "", "id": 1, "id_str": "1", "text": "#conovirus", "retweet_count": 0, "favorite_count": 0,
+            "favorited": False, "retweeted": False, "lang": "en"}
+    posts = [post, {**post, "text": "nothing here"}, {**post, "id": "1"}, {"id": 1}]
+    lines = [(i, dt.datetime(2020, 3, 11), json.dumps({**p, "user": "x" * 100_000})) for i, p in enumerate(posts)]
+    feed = spark.createDataFrame(lines, "seq long, received_at timestamp, value string")
+    topics = [SJ.json_topic("unused"), SJ.avro_topic(spark, os.path.join(data_root, "sf0.001"), "unused")]
+    held = checked(feed, topics)
+    assert held.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] < 1_000
+    outputs = [messages_and_refusals(held, t) for t in topics]
+    assert [sorted(r.offset for r in sent.collect()) for sent, _ in outputs] == [[0, 2], [0]]
+    assert [json.loads(r.value) for r in outputs[0][0].orderBy("offset").collect()] == [post, {**post, "id": "1"}]
+    refused = [sorted(tuple(r) for r in rows.collect()) for _, rows in outputs]
+    assert refused == [[(3, "missing_field")], [(2, "invalid:id"), (3, "missing_field")]]
+
+
 def test_streamed_and_batch_topic_decodes_agree(spark, tables_dir):
     from feedloom.plans import feed_jobs as FJ
     from feedloom.plans import topic_jobs as TP
